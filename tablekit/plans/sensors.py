@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import parse_utc_time, utc_instant
 from tablekit.functions.json import decode_json, encode_json
+from tablekit.functions.text import NON_WHITESPACE
 from tablekit.session import scratch_path
 from tablekit.streaming import windows as W
 from tablekit.streaming.sinks import archive_stream, await_stream, run_to_table
@@ -300,3 +301,13 @@ FROM broker_records WHERE topic = 'sensor-readings'
 """
 
 SENSOR_ARCHIVE_STREAM_SQL = DECODE_SENSOR_PAYLOADS_SQL
+
+RATE_SOURCE_EVEN_VALUES_SQL = """
+SELECT ts AS "timestamp", event_id AS value FROM events WHERE event_id % 2 = 0
+"""
+
+SOCKET_WORD_COUNT_SQL = f"""
+SELECT word, COUNT(*) AS count FROM (
+  SELECT unnest(regexp_extract_all(text, '{NON_WHITESPACE}+')) AS word FROM documents)
+GROUP BY word
+"""
