@@ -17,6 +17,14 @@ WHITESPACE_CHARS = (
 WHITESPACE = f"[{WHITESPACE_CHARS}]"
 NON_WHITESPACE = f"[^{WHITESPACE_CHARS}]"
 
+# The same characters split in two: the non-ASCII ones, which tokenizing first maps
+# to a plain space with a (regex-free) character translation, and the ASCII ones,
+# which a simple regex class then splits on. Both steps together are markedly faster
+# than one regex over the full Unicode class.
+UNICODE_SPACES = "".join(chr(c) for c in (0x0085, 0x00A0, 0x1680, *range(0x2000, 0x200B),
+                                          0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
+ASCII_WHITESPACE = r"[\t\n\x0B\f\r ]"
+
 # A dotted quad: four runs of 1 to 3 ASCII digits joined by dots (octets unchecked).
 IPV4 = r"[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}"
 
@@ -33,12 +41,19 @@ def tokenize(text: str | Column, mode: str = "whitespace") -> Column:
     tabs or no-break spaces stay inside tokens. NULL text gives NULL.
     """
     if mode == "whitespace":
-        return F.regexp_extract_all(_col(text), F.lit(f"{NON_WHITESPACE}+"), 0)
+        return F.array_remove(whitespace_pieces(text), "")
     if mode == "space":
         return F.split(_col(text), " ", -1)
     raise ValueError(f"unknown tokenize mode {mode!r}")
 
 
+def whitespace_pieces(text: str | Column) -> Column:
+    """Text split at runs of Unicode white space; the first and last piece are empty
+    when the text starts or ends with white space (callers drop empty pieces)."""
+    plain = F.translate(_col(text), UNICODE_SPACES, " " * len(UNICODE_SPACES))
+    return F.split(plain, f"{ASCII_WHITESPACE}+", -1)
+
+
 def is_blank(text: str | Column) -> Column:
     """True for NULL, empty and white-space-only text."""
     return F.coalesce(~_col(text).rlike(NON_WHITESPACE), F.lit(True))

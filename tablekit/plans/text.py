@@ -9,14 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.functions.text import NON_WHITESPACE, tokenize
+from tablekit.functions.text import NON_WHITESPACE, tokenize, whitespace_pieces
 from tablekit.operators.aggregate import top_k
 from tablekit.tables import load
 
 
-def words(docs: DataFrame, text: str = "text", mode: str = "whitespace") -> DataFrame:
-    """One row per token occurrence, column ``word``."""
-    return docs.select(F.explode(tokenize(text, mode)).alias("word"))
+def words(docs: DataFrame, text: str = "text", mode: str = "whitespace",
+          *keep: str) -> DataFrame:
+    """One row per token occurrence, column ``word`` (plus ``keep`` columns).
+
+    Pieces are exploded and empty ones filtered as rows, which stays inside
+    whole-stage code generation (no per-array lambda)."""
+    if mode != "whitespace":
+        return docs.select(*keep, F.explode(tokenize(text, mode)).alias("word"))
+    return (docs.select(*keep, F.explode(whitespace_pieces(text)).alias("word"))
+            .where(F.col("word") != ""))
 
 
 def word_count(docs: DataFrame, text: str = "text", mode: str = "whitespace") -> DataFrame:
@@ -32,24 +39,17 @@ def most_common_words(docs: DataFrame, k: int = 10, text: str = "text") -> DataF
 def average_word_length(docs: DataFrame, text: str = "text") -> DataFrame:
     """Mean code points per token occurrence; 0.0 without tokens.
 
-    Per document the token lengths are summed inside the array, so no row per token
-    is ever produced; the global mean is one partial and one final aggregate.
+    Tokens stream through a pipelined explode into one partial aggregate per task;
+    only (sum, count) pairs are shuffled.
     """
-    tokens = tokenize(text)
-    per_doc = docs.select(
-        F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: acc + F.length(t))
-        .alias("chars"),
-        F.size(tokens).alias("n"),
-    ).where(F.col("n") > 0)
-    return per_doc.agg(
-        F.coalesce(F.try_divide(F.sum("chars").cast("double"), F.sum("n").cast("double")),
-                   F.lit(0.0)).alias("avg_length"))
+    return words(docs, text).agg(
+        F.coalesce(F.avg(F.length("word")), F.lit(0.0)).alias("avg_length"))
 
 
 def word_document_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per (word, document) with the word's occurrences in that document:
     the flat, scalable form of the inverted index."""
-    return (docs.select(F.col(id_col).alias("doc_id"), F.explode(tokenize(text)).alias("word"))
+    return (words(docs.withColumnRenamed(id_col, "doc_id"), text, "whitespace", "doc_id")
             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
