@@ -17,7 +17,8 @@ from tablekit.functions.json import decode_json, encode_json
 from tablekit.functions.text import NON_WHITESPACE
 from tablekit.session import scratch_path
 from tablekit.streaming import windows as W
-from tablekit.streaming.sinks import archive_stream, await_stream, run_to_table
+from tablekit.streaming.sinks import (archive_stream, await_stream, compare_output_modes,
+                                     run_to_table)
 from tablekit.streaming.sources import table_stream
 from tablekit.tables import load
 
@@ -311,3 +312,22 @@ SELECT word, COUNT(*) AS count FROM (
   SELECT unnest(regexp_extract_all(text, '{NON_WHITESPACE}+')) AS word FROM documents)
 GROUP BY word
 """
+
+
+def late_reading_report(make_stream, records: DataFrame, scratch: str,
+                        size: str = "30 seconds", delay: str = "5 minutes") -> DataFrame:
+    """Which late readings a watermark drops, per output mode.
+
+    Readings are counted per ``size`` event-time window with a ``delay`` watermark in
+    update, append and complete mode over records replayed in several micro-batches
+    (``make_stream`` gives the records as a stream). Each window appears once per
+    mode with the batch count, the count the stream delivered and the difference:
+    late readings are dropped in update and append mode, never in complete mode;
+    append mode also never emits windows still open when the input ends.
+    """
+    def build(recs: DataFrame) -> DataFrame:
+        return W.windowed(timed_readings(recs), "event_time", size, None, [],
+                          [F.count(F.lit(1)).alias("n")], delay)
+
+    return compare_output_modes(make_stream, records, build, ["window_start", "window_end"],
+                                scratch)

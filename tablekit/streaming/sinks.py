@@ -99,3 +99,26 @@ def archive_stream(df: DataFrame, target: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def compare_output_modes(make_stream, batch: DataFrame, build, keys: Sequence[str],
+                         scratch: str, modes: Sequence[str] = ("update", "append", "complete")
+                         ) -> DataFrame:
+    """Run the aggregate ``build`` over a replayed stream in each output mode and set
+    its final table beside the batch aggregate over the same rows.
+
+    ``make_stream()`` returns a fresh streaming DataFrame; ``build`` maps readings to
+    an aggregate with key columns ``keys`` and one count column ``n``. Result: one row
+    per mode and key with ``total`` (batch), ``counted`` (stream; NULL when the mode
+    never emitted the group) and ``dropped`` = total - counted.
+    """
+    expected = build(batch).withColumnRenamed("n", "total")
+    out = None
+    for mode in modes:
+        streamed = run_to_table(build(make_stream()), f"{scratch}/{mode}-out",
+                                f"{scratch}/{mode}-checkpoint", mode, keys)
+        rows = (expected.join(streamed.withColumnRenamed("n", "counted"), list(keys), "left")
+                .select(F.lit(mode).alias("mode"), *keys, "total", "counted",
+                        (F.col("total") - F.coalesce("counted", F.lit(0))).alias("dropped")))
+        out = rows if out is None else out.unionByName(rows)
+    return out
