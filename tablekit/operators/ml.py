@@ -198,3 +198,28 @@ def recommend(model: Model, n: int = 3, user: str = "user_id", item: str = "movi
 def predict_ratings(model: Model, pairs: DataFrame) -> DataFrame:
     """Scores of (user, item) pairs; pairs with an unseen user or item are dropped."""
     return model.transform(pairs)
+
+
+def classify_categories(df: DataFrame, features: Sequence[str], label: str,
+                        algorithm: str = "tree", test_share: float = 0.2, seed: int = 42,
+                        key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Categorical-label workflow: index the label, assemble numeric features, split
+    80/20 (by a hash of ``key`` when given, else seeded at random), fit a depth-5 tree
+    or a one-vs-rest linear SVM, and evaluate on the held-out rows.
+
+    Returns (predictions with ``label`` and ``prediction`` indices, metrics row).
+    """
+    indexed = index_labels(df.dropna(subset=[*features, label]), label, "label_index")
+    data = assemble_features(indexed, features).withColumnRenamed("label_index", "label_idx")
+    if key is not None:
+        train, test = hashed_split(data, key, test_share, seed)
+    else:
+        train, test = random_split(data, [1 - test_share, test_share], seed)
+    if algorithm == "tree":
+        model = fit_tree(train, label="label_idx")
+    elif algorithm == "svm":
+        model = fit_svm_multiclass(train, label="label_idx")
+    else:
+        raise ValueError(f"unknown algorithm {algorithm!r}; expected 'tree' or 'svm'")
+    pred = model.transform(test).select(F.col("label_idx").alias("label"), "prediction")
+    return pred, classification_metrics(pred)
