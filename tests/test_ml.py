@@ -147,7 +147,7 @@ def test_kmeans_k_sweep_laws(spark, sf001):
     data = HT.heart_features(study).select("features").cache()
     points = [r.features.toArray() for r in data.collect()]
     for r in rows[:2]:
-        model = ml.fit_kmeans(data, r.k, 1)
+        model = ml.fit_kmeans(data, r.k, 1, max_iter=20, tol=1e-4)
         assigned = [x.prediction for x in model.transform(data).collect()]
         assert r.silhouette == pytest.approx(_silhouette(points, assigned), abs=1e-6)
 
