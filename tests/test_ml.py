@@ -190,3 +190,10 @@ def test_als_jobs(spark, sf001):
     assert scored.count() == expected.count()
     row = RT.run_als_rating_rmse(spark, sf001).first()
     assert row.scored == expected.count() and 0 <= row.rmse < 2.0
+
+
+@pytest.mark.parametrize("job", [EM.run_embedding_tree_classifier, EM.run_embedding_svm_one_vs_rest,
+                                 EM.run_embedding_kmeans, EM.run_kmeans_cluster_centres])
+def test_embedding_jobs_skip_missing_vectors_and_labels(spark, odd, job):
+    assert job(spark, odd).count() > 0
+    assert EM.silhouette_of(load(spark, odd, "embeddings"), "label").first()[0] is not None
