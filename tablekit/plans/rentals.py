@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.functions.dates import days_between
+from tablekit.operators.aggregate import count_by
 from tablekit.operators.relational import (
     broadcast_if_small,
     lookup_with_default,
@@ -255,3 +256,16 @@ FROM cars c LEFT JOIN brands b ON c.brand_id = b.brand_id
 RENTAL_CITIES_SQL = """
 SELECT city FROM agencies UNION SELECT city FROM renters
 """
+
+
+def renters_per_city(renters: DataFrame) -> DataFrame:
+    """Customers per city as stored (case and spaces distinguish cities; NULL is a
+    group), the frequency table behind city-level reports."""
+    return count_by(renters, "city", "customers")
+
+
+def run_renters_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    return renters_per_city(load(spark, folder, "renters", "city"))
+
+
+RENTERS_PER_CITY_SQL = "SELECT city, COUNT(*) AS customers FROM renters GROUP BY city"

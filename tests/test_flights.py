@@ -14,6 +14,7 @@ JOBS = [
     (FL.run_route_passengers, FL.ROUTE_PASSENGERS_SQL, False),
     (FL.run_count_route_edges, FL.COUNT_ROUTE_EDGES_SQL, False),
     (FL.run_flights_to_parquet, FL.FLIGHTS_TO_PARQUET_SQL, False),
+    (FL.run_passenger_summary, FL.PASSENGER_SUMMARY_SQL, False),
 ]
 
 

@@ -14,6 +14,7 @@ JOBS = [
     (R.run_rentals_with_cars, R.RENTALS_WITH_CARS_SQL, False),
     (R.run_cars_with_brands, R.CARS_WITH_BRANDS_SQL, False),
     (R.run_rental_cities, R.RENTAL_CITIES_SQL, False),
+    (R.run_renters_per_city, R.RENTERS_PER_CITY_SQL, False),
 ]
 
 
