@@ -123,10 +123,17 @@ def _records_stream(spark: SparkSession, folder: str) -> DataFrame:
     return table_stream(spark, folder, "broker_records")
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions of the jobs' streams: one per core of the cluster, so state
+    spreads over every executor whatever the batch shuffle setting is."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _run(spark: SparkSession, folder: str, build, mode: str, keys=(), name: str = "stream"):
     result = build(_records_stream(spark, folder))
     return run_to_table(result, scratch_path(spark, f"{name}-out"),
-                        scratch_path(spark, f"{name}-checkpoint"), mode, keys)
+                        scratch_path(spark, f"{name}-checkpoint"), mode, keys,
+                        state_partitions=state_partitions(spark))
 
 
 def run_decode_sensor_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,7 +203,8 @@ def run_rate_source_even_values(spark: SparkSession, folder: str) -> DataFrame:
     events = table_stream(spark, folder, "events").select(
         utc_instant("ts").alias("timestamp"), F.col("event_id").alias("value"))
     return run_to_table(W.even_values(events), scratch_path(spark, "even-out"),
-                        scratch_path(spark, "even-checkpoint"), "append")
+                        scratch_path(spark, "even-checkpoint"), "append",
+                        state_partitions=state_partitions(spark))
 
 
 def run_socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +214,7 @@ def run_socket_word_count(spark: SparkSession, folder: str) -> DataFrame:
         F.explode(F.split(F.col("text"), "\n")).alias("text"))
     return run_to_table(W.running_word_count(docs, "text", mode="whitespace"),
                         scratch_path(spark, "socket-out"), scratch_path(spark, "socket-ckpt"),
-                        "complete")
+                        "complete", state_partitions=state_partitions(spark))
 
 
 # ---- the same final results in SQL ------------------------------------------------------
@@ -330,4 +338,4 @@ def late_reading_report(make_stream, records: DataFrame, scratch: str,
                           [F.count(F.lit(1)).alias("n")], delay)
 
     return compare_output_modes(make_stream, records, build, ["window_start", "window_end"],
-                                scratch)
+                                scratch, state_partitions=state_partitions(records.sparkSession))

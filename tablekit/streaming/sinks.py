@@ -49,19 +49,40 @@ def _batch_writer(target: str):
     return write
 
 
-def run_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "update",
-                 keys: Sequence[str] = (), available_now: bool = True) -> DataFrame:
-    """Run a streaming query over all available input and return its final table.
+def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a query whose stateful operators get ``state_partitions`` partitions.
 
-    Every micro-batch lands under ``target/batch_id=N``. The final table is then
-    read back: in append mode all rows; in complete mode the last batch; in update
-    mode the latest version of each ``keys`` group (a decomposable ``max_by`` over the
-    batch id, so no group is sorted as a whole).
+    A stream fixes its state partitioning when it first starts (it is kept in the
+    checkpoint), so the shuffle setting is applied only around ``start()`` and then
+    restored; batch jobs of the session keep their own setting.
     """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
+def start_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "update",
+                   available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    """Start a streaming query that lands every micro-batch under
+    ``target/batch_id=N`` (a replayed batch overwrites its own folder)."""
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(target)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    await_stream(writer.start())
+    return start_with_state_partitions(writer, df.sparkSession, state_partitions)
+
+
+def final_table(df: DataFrame, target: str, mode: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The final result of a finished :func:`start_to_table` query over ``df``: in
+    append mode all landed rows; in complete mode the last batch; in update mode the
+    latest version of each ``keys`` group (a decomposable ``max_by`` over the batch
+    id, so no group is sorted as a whole)."""
     spark = df.sparkSession
     columns = df.columns
     try:
@@ -83,29 +104,22 @@ def run_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "updat
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*columns)
 
 
-def archive_stream(df: DataFrame, target: str, checkpoint: str,
-                   partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
-    """Append a stream to a Parquet folder with Spark's file sink.
-
-    The sink commits each micro-batch in its metadata log together with the source
-    offsets in the checkpoint, so the query can be stopped and restarted any number
-    of times without losing or duplicating rows; readers of the folder see only
-    committed files.
-    """
-    writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", target))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def run_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "update",
+                 keys: Sequence[str] = (), available_now: bool = True,
+                 state_partitions: int | None = None) -> DataFrame:
+    """Run a streaming query over all available input and return its final table
+    (see :func:`final_table`). ``state_partitions`` sizes the state of a stateful
+    query (default: the session's shuffle setting)."""
+    await_stream(start_to_table(df, target, checkpoint, mode, available_now, state_partitions))
+    return final_table(df, target, mode, keys)
 
 
 def compare_output_modes(make_stream, batch: DataFrame, build, keys: Sequence[str],
-                         scratch: str, modes: Sequence[str] = ("update", "append", "complete")
-                         ) -> DataFrame:
-    """Run the aggregate ``build`` over a replayed stream in each output mode and set
-    its final table beside the batch aggregate over the same rows.
+                         scratch: str, modes: Sequence[str] = ("update", "append", "complete"),
+                         state_partitions: int | None = None) -> DataFrame:
+    """Run the aggregate ``build`` over a replayed stream in each output mode (the
+    queries run side by side) and set each final table beside the batch aggregate
+    over the same rows.
 
     ``make_stream()`` returns a fresh streaming DataFrame; ``build`` maps readings to
     an aggregate with key columns ``keys`` and one count column ``n``. Result: one row
@@ -113,12 +127,35 @@ def compare_output_modes(make_stream, batch: DataFrame, build, keys: Sequence[st
     never emitted the group) and ``dropped`` = total - counted.
     """
     expected = build(batch).withColumnRenamed("n", "total")
+    streams = {mode: build(make_stream()) for mode in modes}
+    queries = {mode: start_to_table(df, f"{scratch}/{mode}-out", f"{scratch}/{mode}-checkpoint",
+                                    mode, state_partitions=state_partitions)
+               for mode, df in streams.items()}
+    for query in queries.values():
+        await_stream(query)
     out = None
-    for mode in modes:
-        streamed = run_to_table(build(make_stream()), f"{scratch}/{mode}-out",
-                                f"{scratch}/{mode}-checkpoint", mode, keys)
+    for mode, df in streams.items():
+        streamed = final_table(df, f"{scratch}/{mode}-out", mode, keys)
         rows = (expected.join(streamed.withColumnRenamed("n", "counted"), list(keys), "left")
                 .select(F.lit(mode).alias("mode"), *keys, "total", "counted",
                         (F.col("total") - F.coalesce("counted", F.lit(0))).alias("dropped")))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def archive_stream(df: DataFrame, target: str, checkpoint: str,
+                   partition_by: Sequence[str] = (), available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet folder with Spark's file sink.
+
+    The sink commits each micro-batch in its metadata log together with the source
+    offsets in the checkpoint, so the query can be stopped and restarted any number
+    of times without losing or duplicating rows; readers of the folder see only
+    committed files.
+    """
+    writer = (df.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", target))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
