@@ -35,31 +35,43 @@ def count_edges(graph: PropertyGraph, relationship: str, column: str = "relation
 
 def page_rank(graph: PropertyGraph, reset: float, iterations: int = 20,
               checkpoint_every: int = 5) -> DataFrame:
-    """Static PageRank: every rank starts at 1; each step sets
+    """Static PageRank for one reset value; returns ``id, rank``. See
+    :func:`page_ranks`."""
+    return page_ranks(graph, [reset], iterations, checkpoint_every).drop("reset")
+
+
+def page_ranks(graph: PropertyGraph, resets, iterations: int = 20,
+               checkpoint_every: int = 5) -> DataFrame:
+    """Static PageRank for several reset values at once; returns ``reset, id, rank``.
+
+    Every rank starts at 1; each step sets
     ``rank(v) = reset + (1 - reset) * sum(rank(u) / outdegree(u))`` over edges u -> v
     (repeated edges counted); finally ranks are rescaled to sum to the vertex count.
 
     Repeated edges are first collapsed into weights, so each step is one join of
-    ranks to weighted edges and one aggregate by destination; lineage is cut in the
-    shared checkpoint folder every ``checkpoint_every`` steps so the plan stays flat.
-    Returns ``id, rank``.
+    ranks to weighted edges and one aggregate by (reset, destination); all reset
+    values iterate together in the same jobs. Lineage is cut in the shared checkpoint
+    folder every ``checkpoint_every`` steps so the plan stays flat.
     """
     counted = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     outdeg = counted.groupBy("src").agg(F.sum("n").alias("out"))
     weighted = cut_lineage(
         counted.join(outdeg, "src").select("src", "dst", (F.col("n") / F.col("out")).alias("w"))
     )
-    vertices = graph.vertices.select("id").distinct()
-    vertices = cut_lineage(vertices)
-    ranks = vertices.withColumn("rank", F.lit(1.0))
+    reset_values = F.array(*[F.lit(float(r)) for r in resets])
+    start = cut_lineage(graph.vertices.select("id").distinct()
+                        .select(F.explode(reset_values).alias("reset"), "id"))
+    ranks = start.withColumn("rank", F.lit(1.0))
     for step in range(1, iterations + 1):
         incoming = (weighted.join(ranks.withColumnRenamed("id", "src"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
-        ranks = (vertices.join(incoming.withColumnRenamed("dst", "id"), "id", "left")
-                 .select("id", (F.lit(reset) + F.lit(1.0 - reset) * F.coalesce("s", F.lit(0.0)))
-                         .alias("rank")))
+                    .groupBy("reset", "dst").agg(F.sum(F.col("rank") * F.col("w")).alias("s")))
+        ranks = (start.join(incoming.withColumnRenamed("dst", "id"), ["reset", "id"], "left")
+                 .select("reset", "id",
+                         (F.col("reset") + (F.lit(1.0) - F.col("reset"))
+                          * F.coalesce("s", F.lit(0.0))).alias("rank")))
         if step % checkpoint_every == 0 or step == iterations:
             ranks = cut_lineage(ranks)
-    total = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("s")).first()
-    scale = float(total["n"]) / total["s"] if total["s"] else 1.0
-    return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
+    # One row per reset value: a broadcast of a size fixed by the argument list.
+    totals = ranks.groupBy("reset").agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("t"))
+    return ranks.join(F.broadcast(totals), "reset").select(
+        "reset", "id", (F.col("rank") * F.col("n") / F.col("t")).alias("rank"))
