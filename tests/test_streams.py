@@ -123,3 +123,16 @@ def test_sensor_archive_one_row_per_record(spark, odd):
     assert landed.count() == want.count()
     assert landed.select("partition", "offset").distinct().count() == \
         want.select("partition", "offset").distinct().count()
+
+
+def test_rate_stream_even_values_with_interval_trigger(spark):
+    from tablekit.streaming.sinks import start_stream
+    from tablekit.streaming.sources import rate_stream
+    query = start_stream(W.even_values(rate_stream(spark, 20)), sink="memory", mode="append",
+                         trigger="1 second", query_name="even_values_check")
+    try:
+        query.awaitTermination(6)
+    finally:
+        query.stop()
+    values = [r.value for r in spark.sql("SELECT value FROM even_values_check").collect()]
+    assert values and all(v % 2 == 0 for v in values)
