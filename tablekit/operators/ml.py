@@ -77,7 +77,7 @@ def fit_svm(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
 
 def fit_svm_multiclass(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
                        features: str = "features", label: str = "label",
-                       parallelism: int = 4) -> Model:
+                       parallelism: int = 10) -> Model:
     """One linear SVM per class against the rest; the largest margin wins."""
     return OneVsRest(classifier=LinearSVC(maxIter=max_iter, regParam=reg),
                      featuresCol=features, labelCol=label, parallelism=parallelism).fit(train)
