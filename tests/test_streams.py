@@ -43,6 +43,13 @@ def test_stream_equals_batch(spark, odd, job, batch):
     (SN.run_sensor_running_count, SN.SENSOR_RUNNING_COUNT_SQL),
     (SN.run_running_word_count, SN.RUNNING_WORD_COUNT_SQL),
     (SN.run_windowed_word_count, SN.WINDOWED_WORD_COUNT_SQL),
+    (SN.run_sensor_sliding_count_mean_10m, SN.SENSOR_SLIDING_COUNT_MEAN_10M_SQL),
+    (SN.run_sensor_sliding_by_value, SN.SENSOR_SLIDING_BY_VALUE_SQL),
+    (SN.run_hot_readings_filter, SN.HOT_READINGS_FILTER_SQL),
+    (SN.run_topic_consume_latest, SN.TOPIC_CONSUME_LATEST_SQL),
+    (SN.run_sensor_archive_stream, SN.SENSOR_ARCHIVE_STREAM_SQL),
+    (SN.run_rate_source_even_values, SN.RATE_SOURCE_EVEN_VALUES_SQL),
+    (SN.run_socket_word_count, SN.SOCKET_WORD_COUNT_SQL),
 ])
 def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
