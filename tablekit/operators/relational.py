@@ -23,6 +23,46 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
+def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01,
+             sample_fraction: float = 0.01, seed: int = 7) -> DataFrame:
+    """Keys holding at least ``hot_share`` of a sample of the fact table.
+
+    At most ``1 / hot_share`` keys can qualify, so the result has a proven size bound
+    and may be broadcast. Which keys are found only affects speed, never results.
+    """
+    sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
+                                                                   seed=seed)
+    sampled = sample.count()
+    threshold = max(1, int(hot_share * sampled))
+    return (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= threshold).select(key))
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_share: float = 0.01,
+                   sample_fraction: float = 0.01) -> DataFrame:
+    """Join a (skewed) fact table to a dimension with a unique ``key``.
+
+    A dimension proven small is broadcast. Otherwise the fact is split: rows of hot
+    keys (see :func:`hot_keys`, at most ``1 / hot_share`` of them) join the matching
+    dimension rows by broadcast, so a key holding a third of the facts never lands in
+    one task; all other rows take a normal shuffle join. ``how`` is ``inner`` or
+    ``left`` (fact rows kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("join_dimension keeps fact rows: how must be 'inner' or 'left'")
+    small = broadcast_if_small(dim, max_broadcast_rows)
+    if small is not dim:
+        return fact.join(small, key, how)
+    hot = F.broadcast(hot_keys(fact, key, hot_share, sample_fraction).withColumn("_hot",
+                                                                                F.lit(True)))
+    flagged = fact.join(hot, key, "left")
+    hot_rows = flagged.where(F.col("_hot")).drop("_hot")
+    cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
+    hot_dim = F.broadcast(dim.join(hot.drop("_hot"), key, "left_semi"))
+    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
+
+
 def _on(left: DataFrame, right: DataFrame, on) -> Column | list[str] | str:
     if isinstance(on, Mapping):  # differently named keys
         cond = None

@@ -8,6 +8,8 @@ Scale: rentals are the fact table and are skewed towards some cars and customers
 Every revenue report first pre-aggregates rentals by car (a partial aggregate runs
 before the shuffle, so a hot car costs one row per task), and only then joins the
 car dimension. Joins therefore see at most one row per car, whatever the skew.
+Row-level reports join cars with :func:`join_dimension`: broadcast when the car table
+is proven small, else hot cars join by broadcast and the rest by shuffle.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from tablekit.functions.dates import days_between
 from tablekit.operators.aggregate import count_by
 from tablekit.operators.relational import (
     broadcast_if_small,
+    join_dimension,
     lookup_with_default,
     union_distinct,
     union_drifting,
@@ -108,8 +111,8 @@ def rental_star_join(rentals: DataFrame, cars: DataFrame, brands: DataFrame,
     """Flat rental facts with car, brand and agency names; unmatched rows drop out."""
     brand_names = broadcast_if_small(brands.select("brand_id", "brand_name"))
     agency_names = broadcast_if_small(agencies.select("agency_id", "agency_name", "city"))
-    return (rentals.join(cars.select("car_id", "car_name", "brand_id", "agency_id",
-                                     "price_per_day"), "car_id")
+    car_cols = cars.select("car_id", "car_name", "brand_id", "agency_id", "price_per_day")
+    return (join_dimension(rentals, car_cols, "car_id")
             .join(brand_names, "brand_id")
             .join(agency_names, "agency_id")
             .select("rental_id", "rental_date", "return_date",
@@ -120,7 +123,7 @@ def rental_star_join(rentals: DataFrame, cars: DataFrame, brands: DataFrame,
 def rentals_with_cars(rentals: DataFrame, cars: DataFrame) -> DataFrame:
     """Every rental row with its car's attributes (NULL when the car is unknown)."""
     car_cols = cars.select(*CAR_COLUMNS)
-    return rentals.join(car_cols, "car_id", "left").select(
+    return join_dimension(rentals, car_cols, "car_id", "left").select(
         "rental_id", "customer_id", "car_id", "rental_date", "return_date",
         "car_name", "brand_id", "price_per_day", "agency_id")
 

@@ -192,3 +192,18 @@ def test_connector_options_come_from_the_caller():
         "connection.uri": "mongodb://h:1", "database": "db", "collection": "titles"}
     opts = kafka_options("b:9092", "sensor-readings")
     assert opts["subscribe"] == "sensor-readings" and opts["startingOffsets"] == "latest"
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_dimension_splits_hot_keys_without_changing_rows(spark, how):
+    # made-up facts: key 0 holds half of all rows, key 99 has no dimension row
+    facts = spark.range(0, 4000).selectExpr("id AS fact_id",
+                                            "CASE WHEN id % 2 = 0 THEN 0 ELSE id % 100 END AS k")
+    dim = spark.range(0, 99).selectExpr("id AS k", "concat('name', id) AS name")
+    hot = [r.k for r in RE.hot_keys(facts, "k", hot_share=0.1, sample_fraction=0.5).collect()]
+    assert hot == [0]
+    split = RE.join_dimension(facts, dim, "k", how, max_broadcast_rows=10, hot_share=0.1,
+                              sample_fraction=0.5)
+    plain = facts.join(dim, "k", how)
+    assert sorted(rows(split.select("fact_id", "k", "name"))) == \
+        sorted(rows(plain.select("fact_id", "k", "name")))
