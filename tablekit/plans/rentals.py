@@ -48,9 +48,9 @@ def car_revenue(rentals: DataFrame, cars: DataFrame, *keys: str) -> DataFrame:
     """
     per_car = rental_days_by(rentals.where(F.col("car_id").isNotNull()), "car_id", *keys)
     priced = cars.select("car_id", "car_name", "brand_id", "agency_id", "price_per_day")
-    return per_car.join(priced, "car_id").withColumn(
-        "revenue", F.col("days") * F.col("price_per_day").cast("long")
-    )
+    # One row per car needs no skew care; with extra keys a popular car repeats.
+    joined = join_dimension(per_car, priced, "car_id") if keys else per_car.join(priced, "car_id")
+    return joined.withColumn("revenue", F.col("days") * F.col("price_per_day").cast("long"))
 
 
 def revenue_by_agency(rentals: DataFrame, cars: DataFrame, agencies: DataFrame) -> DataFrame:
