@@ -75,3 +75,21 @@ def test_route_pagerank_matches_brute_force(spark, request, folder):
         for c, w in want.items():
             assert mine[c] == pytest.approx(w, rel=1e-9)
         assert sum(mine.values()) == pytest.approx(len(vertices))
+
+
+def test_strict_load_fails_on_a_malformed_field(spark):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="strict-")
+    good = os.path.join(root, "good.csv")
+    bad = os.path.join(root, "bad.csv")
+    header = "flight_number,airline,origin_country,destination_country,passengers,flight_date\n"
+    with open(good, "w") as fh:
+        fh.write(header + "XY1,Aero ,Mexico,Spain,120,2024-07-15\nXY2,,,Perú,,2024-07-16\n")
+    with open(bad, "w") as fh:
+        fh.write(header + "XY1,Aero,Mexico,Spain,many,2024-07-15\n")
+    rows = FL.load_flights_strict(spark, good, os.path.join(root, "out-good")).collect()
+    assert sorted(tuple(r)[:5] for r in rows) == [
+        ("XY1", "Aero ", "Mexico", "Spain", 120), ("XY2", None, None, "Perú", None)]
+    with pytest.raises(Exception):
+        FL.load_flights_strict(spark, bad, os.path.join(root, "out-bad"))
