@@ -54,9 +54,10 @@ def read_csv_permissive(spark: SparkSession, path: str, schema: StructType | str
 
 
 def read_csv_compressed(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Gzip CSV, one file or a folder of them; rebalanced after the read because
-    each gzip file arrives as a single partition."""
-    return read_csv(spark, path, **options).repartition()
+    """Gzip CSV, one file or a folder of them. Gzip cannot be split, so each file
+    arrives as a single partition; the rows are rebalanced right after the read (AQE
+    sizes the partitions) so later stages run in parallel."""
+    return read_csv(spark, path, **options).hint("rebalance")
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str, schema: StructType | str,

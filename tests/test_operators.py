@@ -207,3 +207,13 @@ def test_join_dimension_splits_hot_keys_without_changing_rows(spark, how):
     plain = facts.join(dim, "k", how)
     assert sorted(rows(split.select("fact_id", "k", "name"))) == \
         sorted(rows(plain.select("fact_id", "k", "name")))
+
+
+def test_gzip_csv_and_sorting(spark):
+    folder = tempfile.mkdtemp()
+    with gzip.open(os.path.join(folder, "flights.csv.gz"), "wt") as fh:
+        fh.write("airline,passengers\nB,2\nA,3\nC,1\n")
+    df = IO.read_csv_compressed(spark, folder)
+    assert df.count() == 3
+    ordered = AG.sort_rows(df, F.desc("passengers"))
+    assert [r.airline for r in ordered.collect()] == ["A", "B", "C"]

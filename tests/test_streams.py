@@ -143,3 +143,21 @@ def test_rate_stream_even_values_with_interval_trigger(spark):
         query.stop()
     values = [r.value for r in spark.sql("SELECT value FROM even_values_check").collect()]
     assert values and all(v % 2 == 0 for v in values)
+
+
+def test_json_file_stream_filter(spark):
+    from tablekit.streaming.sinks import run_to_table
+    root = tempfile.mkdtemp(prefix="students-")
+    os.makedirs(f"{root}/in")
+    # made-up student records, two files arriving in the folder
+    with open(f"{root}/in/a.json", "w") as fh:
+        fh.write('{"student_id": 1, "student_first_name": "Ana", "student_last_name": "Ruiz", "gpa": 3.5}\n'
+                 '{"student_id": 2, "student_first_name": "Beto", "student_last_name": "Gil", "gpa": 2.9}\n')
+    with open(f"{root}/in/b.json", "w") as fh:
+        fh.write('{"student_id": 3, "student_first_name": "Cruz", "student_last_name": "Paz", "gpa": 3.0}\n'
+                 '{"student_id": 4, "student_first_name": "Dana", "student_last_name": "Sol", "gpa": 3.9}\n')
+    schema = "student_id int, student_first_name string, student_last_name string, gpa float"
+    stream = file_stream(spark, f"{root}/in", schema, fmt="json", max_files_per_trigger=1)
+    out = run_to_table(W.stream_filter(stream, F.col("gpa") > 3), f"{root}/out", f"{root}/ckpt",
+                       "append")
+    assert sorted(r.student_id for r in out.collect()) == [1, 4]
