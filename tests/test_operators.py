@@ -217,3 +217,20 @@ def test_gzip_csv_and_sorting(spark):
     assert df.count() == 3
     ordered = AG.sort_rows(df, F.desc("passengers"))
     assert [r.airline for r in ordered.collect()] == ["A", "B", "C"]
+
+
+def test_casts_products_blanks_and_star_join(spark):
+    from tablekit.functions.text import is_blank
+    df = spark.createDataFrame([("3.7", "12", 2147483647, " \t"), ("x", None, 2, None)],
+                               "f string, i string, big int, s string")
+    cast = scalar.cast_columns(df, {"f": "double", "i": "int"})
+    assert [tuple(r)[:2] for r in cast.collect()] == [(3.7, 12), (None, None)]
+    got = df.select(scalar.widen_product("big", F.lit(2)).alias("p"), is_blank("s").alias("b"),
+                    CL.typed_null("int").alias("n")).collect()
+    assert [tuple(r) for r in got] == [(4294967294, True, None), (4, True, None)]
+    fact = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", "z")],
+                                 "id int, k1 string, k2 string")
+    d1 = spark.createDataFrame([("a", 10), ("b", 20)], "k1 string, v1 int")
+    d2 = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k2 string, v2 int")
+    star = RE.star_join(fact, [(d1, "k1"), (d2, "k2")])
+    assert sorted(r.id for r in star.collect()) == [1, 2]
