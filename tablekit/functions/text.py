@@ -94,3 +94,9 @@ def join_strings(sep: str, *cols: str | Column) -> Column:
             parts.append(F.lit(sep))
         parts.append(_col(c))
     return F.concat(*parts)
+
+
+def extract_ipv4(text: str | Column, anchored: bool = True) -> Column:
+    """Client address by dotted quad: with ``anchored`` the quad that starts the line
+    (empty string when none), otherwise the array of every quad in the line."""
+    return leading_ipv4(text) if anchored else all_ipv4(text)

@@ -54,3 +54,8 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
     return spark.sql(query)
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """Rows matching a predicate given as a Column or as SQL text."""
+    return df.filter(predicate)

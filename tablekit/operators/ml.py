@@ -55,6 +55,17 @@ def random_split(df: DataFrame, weights: Sequence[float], seed: int = 42) -> lis
     return df.randomSplit(list(weights), seed)
 
 
+def train_test_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(train, test): by a seeded hash of ``key`` when given (the same on any cluster),
+    else seeded at random."""
+    test_share = weights[1] / float(sum(weights))
+    if key is not None:
+        return hashed_split(df, key, test_share, seed)
+    train, test = random_split(df, weights, seed)
+    return train, test
+
+
 # ---- classifiers ---------------------------------------------------------------------------
 
 def fit_logistic(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
@@ -169,6 +180,21 @@ def fit_kmeans(df: DataFrame, k: int, seed: int = 1, features: str = "features",
     return KMeans(k=k, seed=seed, featuresCol=features, maxIter=max_iter, tol=tol).fit(df)
 
 
+def sweep_k(df: DataFrame, ks: Sequence[int] = (2, 10, 15, 20), seed: int = 1,
+            features: str = "features", max_iter: int = 20, tol: float = 1e-4) -> DataFrame:
+    """Silhouette of a k-means clustering for each k, to choose the number of
+    clusters. The features are cached once for all fits and released afterwards."""
+    data = df.select(features).cache()
+    try:
+        rows = []
+        for k in ks:
+            model = fit_kmeans(data, k, seed, features, max_iter, tol)
+            rows.append((int(k), silhouette(model.transform(data), features)))
+    finally:
+        data.unpersist()
+    return df.sparkSession.createDataFrame(rows, "k int, silhouette double")
+
+
 def cluster_centers(model: Model) -> DataFrame:
     """One row per cluster with its centre."""
     rows = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]

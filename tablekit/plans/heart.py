@@ -89,17 +89,9 @@ def heart_tree_rules(study: DataFrame) -> DataFrame:
 
 
 def kmeans_k_sweep(study: DataFrame, ks=SWEEP_KS, seed: int = 1) -> DataFrame:
-    """Silhouette of a k-means clustering for each k (MLlib's default iteration
-    limits), on features cached once for all fits and released afterwards."""
-    data = heart_features(study).select("features").cache()
-    try:
-        rows = []
-        for k in ks:
-            model = ml.fit_kmeans(data, k, seed, max_iter=20, tol=1e-4)
-            rows.append((int(k), ml.silhouette(model.transform(data))))
-    finally:
-        data.unpersist()
-    return study.sparkSession.createDataFrame(rows, "k int, silhouette double")
+    """Silhouette of a k-means clustering of the complete rows for each k (MLlib's
+    default iteration limits)."""
+    return ml.sweep_k(heart_features(study), ks, seed)
 
 
 def run_heart_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tablekit.functions.text import NON_WHITESPACE
 from tablekit.session import scratch_path
 from tablekit.streaming import windows as W
 from tablekit.streaming.sinks import (archive_stream, await_stream, compare_output_modes,
-                                     run_to_table)
+                                     kafka_sink, run_to_table)
 from tablekit.streaming.sources import table_stream
 from tablekit.tables import load
 
@@ -111,10 +111,11 @@ def sensor_payloads(readings: DataFrame) -> DataFrame:
                      "temperature": F.round(F.col("temperature"), 2)}).alias("value"))
 
 
-def publish_to_topic(payloads: DataFrame, servers: str, topic: str) -> None:
-    """Write key/value records to a broker topic (needs the Kafka connector)."""
-    (payloads.write.format("kafka").option("kafka.bootstrap.servers", servers)
-     .option("topic", topic).save())
+def publish_to_topic(payloads: DataFrame, servers: str, topic: str,
+                     checkpoint: str | None = None):
+    """Write key/value records to a broker topic (needs the Kafka connector); a
+    stream of payloads starts a query, which is returned."""
+    return kafka_sink(payloads, servers, topic, checkpoint)
 
 
 # ---- jobs: the stored records read as a stream ------------------------------------------

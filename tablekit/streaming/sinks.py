@@ -159,3 +159,19 @@ def archive_stream(df: DataFrame, target: str, checkpoint: str,
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def kafka_sink(df: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Publish ``key``/``value`` records to a broker topic (needs the Kafka connector).
+
+    A batch DataFrame is written once; a streaming one starts a query (with its
+    checkpoint) and the query is returned.
+    """
+    if df.isStreaming:
+        writer = (df.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                  .option("topic", topic))
+        if checkpoint:
+            writer = writer.option("checkpointLocation", checkpoint)
+        return writer.start()
+    df.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None

@@ -234,3 +234,17 @@ def test_casts_products_blanks_and_star_join(spark):
     d2 = spark.createDataFrame([("x", 1), ("y", 2), ("z", 3)], "k2 string, v2 int")
     star = RE.star_join(fact, [(d1, "k1"), (d2, "k2")])
     assert sorted(r.id for r in star.collect()) == [1, 2]
+
+
+def test_split_and_address_wrappers(spark):
+    from tablekit.functions.text import extract_ipv4
+    df = spark.range(0, 2000).withColumnRenamed("id", "pid")
+    train, test = ml.train_test_split(df, (0.7, 0.3), key="pid")
+    assert train.count() + test.count() == 2000
+    assert abs(test.count() / 2000 - 0.3) < 0.05
+    again = ml.train_test_split(df.repartition(7), (0.7, 0.3), key="pid")[1]
+    assert sorted(r.pid for r in again.collect()) == sorted(r.pid for r in test.collect())
+    lines = spark.createDataFrame([("1.2.3.4 x 5.6.7.8",)], "line string")
+    got = lines.select(extract_ipv4("line").alias("a"), extract_ipv4("line", False).alias("b"))
+    assert [tuple(r) for r in got.collect()] == [("1.2.3.4", ["1.2.3.4", "5.6.7.8"])]
+    assert CO.filter_rows(df, "pid < 5").count() == 5
