@@ -54,6 +54,7 @@ def run(spark: SparkSession, job: str, data: str, output: str, fmt: str = "parqu
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Command-line entry: list the jobs, or run one and write its result."""
     parser = argparse.ArgumentParser(prog="tablekit", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name")
     parser.add_argument("--data", help="folder holding one <table>.parquet per input table")

@@ -26,6 +26,7 @@ def _col(c: str | Column) -> Column:
 
 
 def has_two_digit_year(fmt: str) -> bool:
+    """True for a date format whose year has two digits ('yy')."""
     return "yy" in fmt and "yyy" not in fmt
 
 

@@ -20,6 +20,7 @@ class PropertyGraph:
 
 
 def property_graph(vertices: DataFrame, edges: DataFrame) -> PropertyGraph:
+    """Pair a vertex table (``id``) with an edge table (``src``, ``dst``), checking the columns."""
     missing = {"id"} - set(vertices.columns) | {"src", "dst"} - set(edges.columns)
     if missing:
         raise ValueError(f"graph tables lack columns {sorted(missing)}")

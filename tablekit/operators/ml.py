@@ -70,18 +70,21 @@ def train_test_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed:
 
 def fit_logistic(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
                  features: str = "features", label: str = "label") -> Model:
+    """Binary logistic regression (unscaled features are used as given)."""
     return LogisticRegression(maxIter=max_iter, regParam=reg, featuresCol=features,
                               labelCol=label).fit(train)
 
 
 def fit_tree(train: DataFrame, max_depth: int = 5, impurity: str = "gini",
              features: str = "features", label: str = "label") -> Model:
+    """Decision-tree classifier (Gini impurity and depth 5 by default)."""
     return DecisionTreeClassifier(maxDepth=max_depth, impurity=impurity, featuresCol=features,
                                   labelCol=label).fit(train)
 
 
 def fit_svm(train: DataFrame, max_iter: int = 10, reg: float = 0.01,
             features: str = "features", label: str = "label") -> Model:
+    """Binary linear SVM (hinge loss, L2 regularisation)."""
     return LinearSVC(maxIter=max_iter, regParam=reg, featuresCol=features,
                      labelCol=label).fit(train)
 

@@ -22,10 +22,12 @@ SWEEP_KS = (2, 10, 15, 20)
 
 
 def is_test(key: str = "patient_id") -> F.Column:
+    """Held-out participants: ``patient_id mod 10 >= 7``."""
     return F.pmod(F.col(key), F.lit(10)) >= 7
 
 
 def complete_rows(study: DataFrame) -> DataFrame:
+    """Participants with every measurement present."""
     return drop_missing(study, FEATURES)
 
 
@@ -44,10 +46,12 @@ def assemble_heart_features(study: DataFrame) -> DataFrame:
 
 
 def keyed_train_test_split(study: DataFrame) -> DataFrame:
+    """Each participant's split ('train' or 'test') by key, the same on any cluster."""
     return study.select("patient_id", F.when(is_test(), "test").otherwise("train").alias("split"))
 
 
 def random_train_test_split(study: DataFrame, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
+    """Each participant's split from a seeded random 80/20 split."""
     train, test = ml.random_split(study.select("patient_id"), weights, seed)
     return train.withColumn("split", F.lit("train")).unionByName(
         test.withColumn("split", F.lit("test")))
@@ -61,6 +65,7 @@ def fit_risk_model(study: DataFrame):
 
 
 def heart_risk_model(study: DataFrame) -> DataFrame:
+    """Held-out participants with label, probability of disease and prediction."""
     model, test = fit_risk_model(study)
     scored = ml.predict(model, test)
     return scored.select("patient_id", F.col("label").cast("int").alias("label"),
@@ -69,11 +74,13 @@ def heart_risk_model(study: DataFrame) -> DataFrame:
 
 
 def heart_model_summary(study: DataFrame) -> DataFrame:
+    """Coefficient of each measurement, plus the intercept, of the risk model."""
     model, _ = fit_risk_model(study)
     return ml.linear_model_summary(model, FEATURES)
 
 
 def heart_svm(study: DataFrame) -> DataFrame:
+    """Held-out participants with label, SVM margin and prediction (margin > 0)."""
     data = heart_features(study)
     train, test = ml.keyed_split(data, is_test())
     scored = ml.predict(ml.fit_svm(train, max_iter=10, reg=0.01), test)

@@ -56,10 +56,12 @@ def run_requests_per_client(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_requests_per_numeric_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per client whose first token starts with a digit."""
     return requests_per_client(load(spark, folder, "access_log"), "numeric")
 
 
 def run_requests_per_leading_ipv4(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per dotted-quad address at the very start of a log line."""
     return requests_per_client(load(spark, folder, "access_log"), "leading_ipv4", name="ip")
 
 
@@ -68,6 +70,7 @@ def run_ipv4_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_drop_blank_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Access-log lines holding at least one non-white-space character."""
     return drop_blank_lines(load(spark, folder, "access_log"), "line")
 
 

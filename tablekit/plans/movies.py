@@ -45,19 +45,23 @@ def rating_category() -> F.Column:
 
 
 def movie_release_year(movies: DataFrame) -> DataFrame:
+    """Title, release date as given and the release year parsed from it."""
     return movies.select("title", "release_date", release_year().alias("release_year"))
 
 
 def movie_profit_margin(movies: DataFrame) -> DataFrame:
+    """Title, gross, budget and profit margin (NULL for a zero budget)."""
     return movies.select("title", "worldwide_gross", "production_budget",
                          profit_margin().alias("profit_margin"))
 
 
 def box_office_outcome(movies: DataFrame) -> DataFrame:
+    """Title and 'Hit' or 'Flop' by gross against twice the budget."""
     return movies.select("title", outcome().alias("outcome"))
 
 
 def movie_rating_category(movies: DataFrame) -> DataFrame:
+    """Title, rating and its band: High, Medium or Low."""
     return movies.select("title", "imdb_rating", rating_category().alias("rating_category"))
 
 
@@ -70,6 +74,7 @@ def enrich_movies(movies: DataFrame) -> DataFrame:
 
 
 def rating_by_distributor(movies: DataFrame) -> DataFrame:
+    """Mean IMDB rating per distributor (NULL is a group)."""
     return movies.groupBy("distributor").agg(F.avg("imdb_rating").alias("avg_rating"))
 
 
@@ -82,10 +87,12 @@ def recent_movies(movies: DataFrame, after: int = 2000, mpaa: str = "R") -> Data
 
 
 def highly_rated(movies: DataFrame, above: float = 8.0) -> DataFrame:
+    """Title and rating of movies rated strictly above ``above``."""
     return movies.where(F.col("imdb_rating") > F.lit(above)).select("title", "imdb_rating")
 
 
 def genre_counts(movies: DataFrame) -> DataFrame:
+    """Movies per major genre, NULL included."""
     return movies.groupBy("major_genre").agg(F.count(F.lit(1)).alias("movie_count"))
 
 
@@ -130,10 +137,12 @@ def run_rating_by_distributor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_recent_r_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """R-rated movies released after 2000."""
     return recent_movies(load(spark, folder, "movies"))
 
 
 def run_highly_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Title and rating of movies rated strictly above 8.0."""
     return highly_rated(load(spark, folder, "movies"))
 
 

@@ -26,20 +26,24 @@ def split_fields(lines: DataFrame, col: str, sep: str, fields) -> DataFrame:
 
 
 def parse_ratings(lines: DataFrame, col: str = "line") -> DataFrame:
+    """'user::movie::rating::seconds' lines as typed rows; unparseable lines dropped."""
     return split_fields(lines, col, "::", RATING_FIELDS)
 
 
 def is_held_out() -> F.Column:
+    """Held-out ratings: ``(user_id + movie_id) mod 5 = 0``."""
     return F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(5)) == 0
 
 
 def als_recommendations(lines: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` movies per user from a factorisation fitted on all ratings."""
     ratings = parse_ratings(lines)
     model = ml.fit_als(ratings, rank=5, max_iter=10, reg=0.1)
     return ml.recommend(model, n)
 
 
 def als_predict_ratings(lines: DataFrame) -> DataFrame:
+    """Held-out ratings scored by a model fitted on the rest (unseen users or movies dropped)."""
     ratings = parse_ratings(lines).select("user_id", "movie_id", "rating")
     train, test = ml.keyed_split(ratings, is_held_out())
     model = ml.fit_als(train, rank=5, max_iter=10, reg=0.1)
@@ -47,6 +51,7 @@ def als_predict_ratings(lines: DataFrame) -> DataFrame:
 
 
 def als_rating_rmse(lines: DataFrame) -> DataFrame:
+    """Root-mean-square error and count of the scored held-out ratings."""
     return ml.rmse(als_predict_ratings(lines))
 
 

@@ -62,38 +62,46 @@ def timed_readings(records: DataFrame) -> DataFrame:
 
 
 def sensor_tumbling_stats(records: DataFrame) -> DataFrame:
+    """Mean and max temperature per sensor in 30-second windows (5-minute watermark)."""
     return W.tumbling_stats(timed_readings(records), size="30 seconds", watermark="5 minutes")
 
 
 def sensor_sliding_stats(records: DataFrame) -> DataFrame:
+    """Count, mean, sum, min and max per sensor in 2-minute windows every 30 seconds."""
     return W.sliding_stats(timed_readings(records), size="2 minutes", slide="30 seconds",
                            watermark="5 minutes")
 
 
 def sensor_sliding_count_mean_10m(records: DataFrame) -> DataFrame:
+    """Count and mean per sensor in 10-minute windows every 5 minutes."""
     return W.sliding_stats(timed_readings(records), size="10 minutes", slide="5 minutes",
                            watermark="10 minutes", stats=("count", "avg"))
 
 
 def sensor_sliding_by_value(records: DataFrame) -> DataFrame:
+    """Sum and mean per 2-minute window (every 30 seconds) and reading value."""
     return W.sliding_by_value(timed_readings(records), size="2 minutes", slide="30 seconds",
                               watermark="5 minutes")
 
 
 def sensor_running_count(records: DataFrame) -> DataFrame:
+    """Readings per sensor since the stream started."""
     return W.running_count(decode_sensor_payloads(records), "sensor_id", "readings")
 
 
 def hot_readings(records: DataFrame, threshold: float = 25.0) -> DataFrame:
+    """Readings with a temperature strictly above ``threshold``."""
     return W.stream_filter(decode_sensor_payloads(records), F.col("temperature") > threshold)
 
 
 def windowed_word_count(records: DataFrame) -> DataFrame:
+    """Words of the text topic per 30-second window every 5 seconds of broker time."""
     return W.windowed_word_count(text_lines(records), "text", "ts", "30 seconds", "5 seconds",
                                  "2 minutes", mode="space")
 
 
 def running_word_count(records: DataFrame) -> DataFrame:
+    """Words of the text topic over everything received so far."""
     return W.running_word_count(text_lines(records), "text", mode="space")
 
 
@@ -142,6 +150,7 @@ def run_decode_sensor_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hot_readings_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor readings above 25.0 degrees, passed through as they arrive."""
     return _run(spark, folder, hot_readings, "append", name="hot")
 
 

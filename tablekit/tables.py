@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
