@@ -64,19 +64,26 @@ def fit_risk_model(study: DataFrame):
     return ml.fit_logistic(train, max_iter=10, reg=0.01), test
 
 
-def heart_risk_model(study: DataFrame) -> DataFrame:
-    """Held-out participants with label, probability of disease and prediction."""
+def risk_model_outputs(study: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One fit of the risk model, kept for both of its outputs: (held-out predictions,
+    coefficient summary)."""
     model, test = fit_risk_model(study)
     scored = ml.predict(model, test)
-    return scored.select("patient_id", F.col("label").cast("int").alias("label"),
-                         F.col("probability_1").alias("probability"),
-                         (F.col("probability_1") > 0.5).cast("int").alias("prediction"))
+    predictions = scored.select(
+        "patient_id", F.col("label").cast("int").alias("label"),
+        F.col("probability_1").alias("probability"),
+        (F.col("probability_1") > 0.5).cast("int").alias("prediction"))
+    return predictions, ml.linear_model_summary(model, FEATURES)
+
+
+def heart_risk_model(study: DataFrame) -> DataFrame:
+    """Held-out participants with label, probability of disease and prediction."""
+    return risk_model_outputs(study)[0]
 
 
 def heart_model_summary(study: DataFrame) -> DataFrame:
     """Coefficient of each measurement, plus the intercept, of the risk model."""
-    model, _ = fit_risk_model(study)
-    return ml.linear_model_summary(model, FEATURES)
+    return risk_model_outputs(study)[1]
 
 
 def heart_svm(study: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.dates import MOVIE_DATE_FORMATS, parse_date
 from tablekit.functions.scalar import band, relative_change
 from tablekit.operators.relational import extract_dimension
+from tablekit.session import scratch_path
 from tablekit.tables import load
 
 MOVIE_COLUMNS = ("title", "release_date", "worldwide_gross", "production_budget", "imdb_rating",
@@ -154,9 +155,20 @@ def run_genre_index(spark: SparkSession, folder: str) -> DataFrame:
     return genre_index(load(spark, folder, "movies"))
 
 
+def publish_distributor_dimension(movies: DataFrame, target: str) -> DataFrame:
+    """Write the re-keyed movie facts and the distributor dimension as Parquet tables
+    (``target/movies`` and ``target/distributors``) and return the dimension read
+    back. Keys are hashes, so both tables are written without a join."""
+    fact, dim = distributor_dimension(movies)
+    fact.write.mode("errorifexists").parquet(f"{target}/movies")
+    dim.write.mode("errorifexists").parquet(f"{target}/distributors")
+    return movies.sparkSession.read.parquet(f"{target}/distributors")
+
+
 def run_distributor_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    _, dim = distributor_dimension(load(spark, folder, "movies"))
-    return dim
+    """Distributor dimension with MD5 keys; the re-keyed facts are published beside it."""
+    return publish_distributor_dimension(load(spark, folder, "movies"),
+                                         scratch_path(spark, "distributor-dimension"))
 
 
 # ---- the same answers in SQL ---------------------------------------------------------

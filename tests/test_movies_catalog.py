@@ -48,3 +48,16 @@ def test_margin_and_outcome_edges(spark):
                                        else MV.F.col(c) for c in MV.MOVIE_COLUMNS])).collect()
     assert [(r.profit_margin, r.outcome, r.rating_category) for r in got] == [
         (1.0, "Flop", "High"), (None, "Hit", "Medium"), (None, "Flop", "Low"), (1.01, "Hit", "Low")]
+
+
+def test_distributor_facts_are_rekeyed(spark, odd):
+    import os
+    import tempfile
+    from tablekit.tables import load
+    target = os.path.join(tempfile.mkdtemp(), "dims")
+    dim = MV.publish_distributor_dimension(load(spark, odd, "movies"), target)
+    fact = spark.read.parquet(f"{target}/movies")
+    assert "distributor" not in fact.columns and "distributor_key" in fact.columns
+    assert fact.count() == load(spark, odd, "movies").count()
+    missing = fact.where("distributor_key IS NOT NULL").join(dim, "distributor_key", "left_anti")
+    assert missing.count() == 0
