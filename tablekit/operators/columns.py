@@ -3,6 +3,8 @@ and SQL over named views."""
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,3 +61,14 @@ def sql_over_views(spark: SparkSession, query: str, **tables: DataFrame) -> Data
 def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
     """Rows matching a predicate given as a Column or as SQL text."""
     return df.filter(predicate)
+
+
+def split_fields(lines: DataFrame, col: str, sep: str,
+                 fields: Sequence[tuple[str, str]]) -> DataFrame:
+    """Delimited text to typed columns; fields past the declared ones are ignored and
+    a line whose declared fields are missing or not numbers of their type gives no
+    row."""
+    parts = F.split(F.col(col), re.escape(sep), -1)  # the separator is literal text
+    typed = lines.select(*[F.get(parts, i).try_cast(t).alias(name)
+                           for i, (name, t) in enumerate(fields)])
+    return typed.dropna(how="any")

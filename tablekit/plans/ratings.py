@@ -10,21 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators import ml
+from tablekit.operators.columns import split_fields
 from tablekit.tables import load
 
 RATING_FIELDS = (("user_id", "int"), ("movie_id", "int"), ("rating", "float"), ("ts", "bigint"))
 
 
-def split_fields(lines: DataFrame, col: str, sep: str, fields) -> DataFrame:
-    """Delimited text to typed columns; fields past the declared ones are ignored and
-    a line whose declared fields are missing or not numbers of their type gives no
-    row."""
-    parts = F.split(F.col(col), sep, -1)
-    typed = lines.select(*[F.get(parts, i).try_cast(t).alias(name)
-                           for i, (name, t) in enumerate(fields)])
-    return typed.dropna(how="any")
-
-
 def parse_ratings(lines: DataFrame, col: str = "line") -> DataFrame:
     """'user::movie::rating::seconds' lines as typed rows; unparseable lines dropped."""
     return split_fields(lines, col, "::", RATING_FIELDS)

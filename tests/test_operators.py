@@ -248,3 +248,9 @@ def test_split_and_address_wrappers(spark):
     got = lines.select(extract_ipv4("line").alias("a"), extract_ipv4("line", False).alias("b"))
     assert [tuple(r) for r in got.collect()] == [("1.2.3.4", ["1.2.3.4", "5.6.7.8"])]
     assert CO.filter_rows(df, "pid < 5").count() == 5
+
+
+def test_split_fields_takes_the_separator_literally(spark):
+    lines = spark.createDataFrame([("1|2.5|x",), ("3|4|5|6",), ("7",)], "line string")
+    out = CO.split_fields(lines, "line", "|", [("a", "int"), ("b", "double")])
+    assert rows(out) == [(1, 2.5), (3, 4.0)]
