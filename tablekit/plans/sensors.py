@@ -18,7 +18,7 @@ from tablekit.functions.text import NON_WHITESPACE
 from tablekit.session import scratch_path
 from tablekit.streaming import windows as W
 from tablekit.streaming.sinks import (archive_stream, await_stream, compare_output_modes,
-                                     kafka_sink, run_to_table)
+                                     kafka_sink, run_to_table, start_stream)
 from tablekit.streaming.sources import table_stream
 from tablekit.tables import load
 
@@ -119,6 +119,14 @@ def sensor_payloads(readings: DataFrame) -> DataFrame:
                      "temperature": F.round(F.col("temperature"), 2)}).alias("value"))
 
 
+def print_records(records: DataFrame, topic: str = SENSOR_TOPIC, trigger: str | None = "3 seconds"):
+    """Print the decoded records of one topic to the console as they arrive (a
+    subscription from the latest offset prints only new records); returns the
+    running query."""
+    return start_stream(decode_records(records, topic), sink="console", mode="append",
+                        trigger=trigger, truncate="false")
+
+
 def publish_to_topic(payloads: DataFrame, servers: str, topic: str,
                      checkpoint: str | None = None):
     """Write key/value records to a broker topic (needs the Kafka connector); a

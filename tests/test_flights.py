@@ -93,3 +93,19 @@ def test_strict_load_fails_on_a_malformed_field(spark):
         ("XY1", "Aero ", "Mexico", "Spain", 120), ("XY2", None, None, "Perú", None)]
     with pytest.raises(Exception):
         FL.load_flights_strict(spark, bad, os.path.join(root, "out-bad"))
+
+
+def test_publish_gzip_export(spark):
+    import gzip
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="export-")
+    os.makedirs(f"{root}/in")
+    with gzip.open(f"{root}/in/flights.csv.gz", "wt", encoding="utf-8") as fh:
+        fh.write("flight_number,airline,origin_country,destination_country,passengers,flight_date\n"
+                 "XY1,Aero,México,España,10,2024-07-15\nXY2,Aero,,España,,2024-07-16\n")
+    back = FL.publish_flights_export(spark, f"{root}/in", f"{root}/out")
+    assert sorted(tuple(r)[:5] for r in back.collect()) == [
+        ("XY1", "Aero", "México", "España", 10), ("XY2", "Aero", None, "España", None)]
+    with pytest.raises(Exception):
+        FL.publish_flights_export(spark, f"{root}/in", f"{root}/out")

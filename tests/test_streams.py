@@ -161,3 +161,13 @@ def test_json_file_stream_filter(spark):
     out = run_to_table(W.stream_filter(stream, F.col("gpa") > 3), f"{root}/out", f"{root}/ckpt",
                        "append")
     assert sorted(r.student_id for r in out.collect()) == [1, 4]
+
+
+def test_print_records_to_console(spark, odd):
+    from tablekit.streaming.sources import table_stream
+    query = SN.print_records(table_stream(spark, odd, "broker_records"), trigger=None)
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress["numInputRows"] > 0
+    finally:
+        query.stop()
