@@ -216,12 +216,18 @@ def fit_als(ratings: DataFrame, rank: int = 5, max_iter: int = 10, reg: float =
                implicitPrefs=False, seed=seed).fit(ratings)
 
 
-def recommend(model: Model, n: int = 3, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """Top ``n`` items per user, flattened to (user, rank, item, score)."""
+def recommend(model: Model, n: int = 3, user: str = "user_id", item: str = "movie_id",
+              items: DataFrame | None = None) -> DataFrame:
+    """Top ``n`` items per user, flattened to (user, rank, item, score); items the
+    user already rated are not excluded. With ``items`` (e.g. titles) the item
+    attributes are joined on, one row per item id, so no recommendation repeats."""
     recs = model.recommendForAllUsers(n)
-    return recs.select(user, F.posexplode("recommendations").alias("pos", "r")).select(
+    flat = recs.select(user, F.posexplode("recommendations").alias("pos", "r")).select(
         F.col(user), (F.col("pos") + 1).alias("rank"), F.col(f"r.{item}").alias(item),
         F.col("r.rating").alias("score"))
+    if items is None:
+        return flat
+    return flat.join(items.dropDuplicates([item]), item, "left")
 
 
 def predict_ratings(model: Model, pairs: DataFrame) -> DataFrame:

@@ -197,3 +197,15 @@ def test_als_jobs(spark, sf001):
 def test_embedding_jobs_skip_missing_vectors_and_labels(spark, odd, job):
     assert job(spark, odd).count() > 0
     assert EM.silhouette_of(load(spark, odd, "embeddings"), "label").first()[0] is not None
+
+
+def test_recommendations_join_a_unique_item_table(spark):
+    # made-up ratings and titles; one title id is listed twice
+    ratings = spark.createDataFrame(
+        [(u, m, float((u * m) % 5 + 1)) for u in range(1, 6) for m in range(1, 8)],
+        "user_id int, movie_id int, rating float")
+    titles = spark.createDataFrame([(m, f"T{m}") for m in range(1, 8)] + [(1, "T1 again")],
+                                   "movie_id int, title string")
+    model = ml.fit_als(ratings, rank=3, max_iter=5)
+    recs = ml.recommend(model, 2, items=titles)
+    assert recs.count() == 10 and "title" in recs.columns
