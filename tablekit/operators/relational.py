@@ -40,27 +40,35 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01,
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                    max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_share: float = 0.01,
-                   sample_fraction: float = 0.01) -> DataFrame:
+                   sample_fraction: float = 0.01, salts: int | None = None) -> DataFrame:
     """Join a (skewed) fact table to a dimension with a unique ``key``.
 
-    A dimension proven small is broadcast. Otherwise the fact is split: rows of hot
-    keys (see :func:`hot_keys`, at most ``1 / hot_share`` of them) join the matching
-    dimension rows by broadcast, so a key holding a third of the facts never lands in
-    one task; all other rows take a normal shuffle join. ``how`` is ``inner`` or
-    ``left`` (fact rows kept).
+    A dimension proven small is broadcast. Otherwise hot keys (see :func:`hot_keys`,
+    at most ``1 / hot_share`` of them) are salted: their fact rows get a salt in
+    ``0..salts-1`` and their dimension rows are copied once per salt, so the shuffle
+    join on (key, salt) spreads a key holding a third of the facts over ``salts``
+    tasks. Other keys keep salt 0. The fact table is read once; the extra dimension
+    rows are bounded by ``salts / hot_share``. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_dimension keeps fact rows: how must be 'inner' or 'left'")
     small = broadcast_if_small(dim, max_broadcast_rows)
     if small is not dim:
         return fact.join(small, key, how)
-    hot = F.broadcast(hot_keys(fact, key, hot_share, sample_fraction).withColumn("_hot",
-                                                                                F.lit(True)))
-    flagged = fact.join(hot, key, "left")
-    hot_rows = flagged.where(F.col("_hot")).drop("_hot")
-    cold_rows = flagged.where(F.col("_hot").isNull()).drop("_hot")
-    hot_dim = F.broadcast(dim.join(hot.drop("_hot"), key, "left_semi"))
-    return hot_rows.join(hot_dim, key, how).unionByName(cold_rows.join(dim, key, how))
+    n = int(salts or fact.sparkSession.sparkContext.defaultParallelism)
+    hot = F.broadcast(hot_keys(fact, key, hot_share, sample_fraction)
+                      .withColumn("_hot", F.lit(True)))
+    # rand(seed) is reproducible per input partition, so a retried task salts alike.
+    salted_fact = (fact.join(hot, key, "left")
+                   .withColumn("_salt", F.when(F.col("_hot"), F.floor(F.rand(17) * n))
+                               .otherwise(0).cast("int"))
+                   .drop("_hot"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0),
+                                                                                  F.lit(n - 1)))
+                                                 .otherwise(F.array(F.lit(0)))))
+                  .drop("_hot"))
+    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
 
 
 def _on(left: DataFrame, right: DataFrame, on) -> Column | list[str] | str:

@@ -9,7 +9,7 @@ Every revenue report first pre-aggregates rentals by car (a partial aggregate ru
 before the shuffle, so a hot car costs one row per task), and only then joins the
 car dimension. Joins therefore see at most one row per car, whatever the skew.
 Row-level reports join cars with :func:`join_dimension`: broadcast when the car table
-is proven small, else hot cars join by broadcast and the rest by shuffle.
+is proven small, else hot cars are salted across several join tasks.
 """
 
 from __future__ import annotations
