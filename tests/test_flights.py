@@ -109,3 +109,18 @@ def test_publish_gzip_export(spark):
         ("XY1", "Aero", "México", "España", 10), ("XY2", "Aero", None, "España", None)]
     with pytest.raises(Exception):
         FL.publish_flights_export(spark, f"{root}/in", f"{root}/out")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_count_route_edges_for_a_named_airline(spark, request, folder):
+    from .oracle import sql_rows
+    path = request.getfixturevalue(folder)
+    flights = load(spark, path, "flights")
+    name = flights.where("airline IS NOT NULL").select("airline").first()[0]
+    got = [tuple(r) for r in FL.count_route_edges(flights, name).collect()]
+    want = sql_rows(path, "SELECT COUNT(*) FROM flights WHERE airline = $1 AND origin_country "
+                          "IS NOT NULL AND destination_country IS NOT NULL".replace("$1", "'%s'" %
+                                                                                  name.replace("'", "''")))
+    assert got == [(name, want[0][0])]
+    assert [tuple(r) for r in FL.count_route_edges(flights, "No Such Airline").collect()] == [
+        ("No Such Airline", 0)]
