@@ -254,3 +254,14 @@ def test_split_fields_takes_the_separator_literally(spark):
     lines = spark.createDataFrame([("1|2.5|x",), ("3|4|5|6",), ("7",)], "line string")
     out = CO.split_fields(lines, "line", "|", [("a", "int"), ("b", "double")])
     assert rows(out) == [(1, 2.5), (3, 4.0)]
+
+
+def test_join_dimension_salts_only_when_the_dimension_is_large(spark):
+    facts = spark.range(0, 1000).selectExpr("id AS fact_id", "id % 10 AS k")
+    dim = spark.range(0, 10).selectExpr("id AS k", "id * 2 AS v")
+    small = RE.join_dimension(facts, dim, "k")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in small and "_salt" not in small
+    large = RE.join_dimension(facts, dim, "k", max_broadcast_rows=5, hot_share=0.05,
+                              sample_fraction=1.0)
+    assert "_salt" in large._jdf.queryExecution().executedPlan().toString()
+    assert large.count() == 1000
