@@ -235,6 +235,24 @@ def predict_ratings(model: Model, pairs: DataFrame) -> DataFrame:
     return model.transform(pairs)
 
 
+def risk_model(df: DataFrame, features: Sequence[str], label: str, test: Column,
+               key: str, max_iter: int = 10, reg: float = 0.01) -> tuple[DataFrame, Model]:
+    """Binary risk workflow: drop rows missing a feature, assemble, split by the rule
+    ``test`` on the rows, fit logistic regression on the rest and score the held-out
+    rows. Returns (``key``, ``label``, ``probability`` of class 1, ``prediction``
+    with threshold 0.5) and the fitted model."""
+    rows = df.dropna(subset=list(features)).select(
+        key, *features, F.col(label).cast("double").alias("label"), test.alias("_test"))
+    data = assemble_features(rows, features)
+    train, held_out = keyed_split(data, F.col("_test"))
+    model = fit_logistic(train, max_iter, reg)
+    scored = predict(model, held_out).select(
+        key, F.col("label").cast("int").alias("label"),
+        F.col("probability_1").alias("probability"),
+        (F.col("probability_1") > 0.5).cast("int").alias("prediction"))
+    return scored, model
+
+
 def classify_categories(df: DataFrame, features: Sequence[str], label: str,
                         algorithm: str = "tree", test_share: float = 0.2, seed: int = 42,
                         key: str | None = None) -> tuple[DataFrame, DataFrame]:

@@ -57,22 +57,11 @@ def random_train_test_split(study: DataFrame, weights=(0.8, 0.2), seed: int = 42
         test.withColumn("split", F.lit("test")))
 
 
-def fit_risk_model(study: DataFrame):
-    """(model, test rows) of the logistic risk model on the keyed split."""
-    data = heart_features(study)
-    train, test = ml.keyed_split(data, is_test())
-    return ml.fit_logistic(train, max_iter=10, reg=0.01), test
-
-
 def risk_model_outputs(study: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One fit of the risk model, kept for both of its outputs: (held-out predictions,
     coefficient summary)."""
-    model, test = fit_risk_model(study)
-    scored = ml.predict(model, test)
-    predictions = scored.select(
-        "patient_id", F.col("label").cast("int").alias("label"),
-        F.col("probability_1").alias("probability"),
-        (F.col("probability_1") > 0.5).cast("int").alias("prediction"))
+    predictions, model = ml.risk_model(study, FEATURES, LABEL, is_test(), "patient_id",
+                                       max_iter=10, reg=0.01)
     return predictions, ml.linear_model_summary(model, FEATURES)
 
 
