@@ -90,6 +90,33 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
         describe, f"doc_id {ids}, n_shingles bigint, digest binary, shared int, prefix array<bigint>")
 
 
+def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs`` without most of the rows not among ``ids`` (one
+    column).
+
+    The test is a table of fixed size indexed by a hash of the id, so what is sent to the
+    executors doesn't grow with the ids. It may let others through, but drops none that is
+    asked for, and spares the texts of most documents a shuffle.
+    """
+    size = 4 * SLOTS
+
+    def slot(column: str):
+        return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(size)).cast("int").alias("slot")
+
+    taken = ids.select(slot(ids.columns[0])).distinct().toArrow()["slot"].to_numpy()
+    table = np.zeros(size, dtype=bool)
+    table[taken] = True
+    packed = np.packbits(table)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            yield batch.select(["doc_id", "text"]).filter(pa.array(wanted[batch["slot"].to_numpy()]))
+
+    own = docs.select("doc_id", "text")
+    return own.withColumn("slot", slot("doc_id")).mapInArrow(keep, own.schema)
+
+
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are similar enough, by their whole shingle sets."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,13 +128,25 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = docs.select("doc_id", "text")
+    texts = rows_of(docs, pairs.select("a").union(pairs.select("b")))
     found = (pairs.join(texts, F.col("b") == F.col("doc_id")).select("a", "b", F.col("text").alias("right"))
              .join(texts, F.col("a") == F.col("doc_id"))
              .select("a", "b", F.col("text").alias("left"), "right"))
     return found.mapInArrow(similar, pairs.select("a", "b").schema)
 
 
+def needed(x: str, y: str, percent: int):
+    """Shingles that two similar sets share within their prefixes at least.
+
+    The set whose prefix ends first holds all its other common shingles behind that, so
+    the prefixes share what the similarity asks for less what fits there.
+    """
+    total = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    behind = F.greatest(*[F.col(f"{c}.n_shingles") - F.col(f"{c}.length") for c in (x, y)])
+    return F.greatest(F.least(f"{x}.shared", f"{y}.shared"),
+                      F.ceil(percent * total / (100 + percent)) - behind)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document.
 
@@ -126,29 +165,31 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(sets.groupBy("digest").agg(F.min(F.struct(
         "doc_id", "n_shingles", "shared", "prefix")).alias("f")).select("digest", "f.*"), "sets")
-    tokens = firsts.select("doc_id", F.explode("prefix").alias("token"))
-    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("a"), F.count("*").alias("n"))
-    partner = (tokens.join(lists.where("n > 1"), "token").where("a < doc_id")
-               .groupBy("doc_id", "a").agg(F.count("*").alias("n"))
-               .groupBy(F.col("doc_id").alias("b")).agg(F.max(F.struct("n", -F.col("a"))).alias("m"))
-               .select((-F.col("m.col2")).alias("a"), "b", "m.n"))
-    # A single shared shingle rarely means a near copy; the full pairing sees to those.
-    links = stored(verified(stored(partner.where("n > 2"), "partners"), docs, width, percent), "links")
+    sizes = F.struct("doc_id", "n_shingles", "shared", F.size("prefix").alias("length"))
+    tokens = firsts.select(sizes.alias("x"), F.explode("prefix").alias("token"))
+    lists = tokens.groupBy("token").agg(F.min("x").alias("first"), F.count("*").alias("n"))
+    common = stored(tokens.join(lists.where("n > 1").drop("n"), "token"), "common")
+    # Most of a group's lists start with its first document, but not all.
+    partner = (common.where("first.doc_id < x.doc_id").groupBy("first", "x")
+               .agg(F.count("*").alias("n")).where(F.col("n") >= needed("first", "x", percent))
+               .groupBy(F.col("x.doc_id").alias("b"))
+               .agg(F.max_by("first.doc_id", F.struct("n", "first.doc_id")).alias("a")))
+    links = stored(verified(stored(partner.select("a", "b"), "partners"), docs, width, percent),
+                   "links")
     groups = stored(connected_components(links), "groups")
-    member = (firsts.select("doc_id", "n_shingles", "shared", "prefix")
-              .join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("doc_id", "n_shingles", "shared", F.coalesce("component", "doc_id").alias("part"),
-                      F.explode("prefix").alias("token")))
-    mixed = (member.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low < high").select("token"))
-    member = stored(member.join(mixed, "token"), "open")
-    x, y = member.alias("x"), member.alias("y")
-    pairs = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") < F.col("y.part"))
-                    & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
-                    & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles")))
-             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-             .agg(F.count("*").alias("n"), F.min(F.least("x.shared", "y.shared")).alias("need"))
-             .where("n >= need").select("a", "b"))
+    member = common.join(groups, F.col("x.doc_id") == F.col("node"), "left").select(
+        "token", "x", F.coalesce("component", "x.doc_id").alias("part"))
+    open_lists = (member.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+                  .where("low < high").select("token"))
+    member = stored(member.join(open_lists, "token"), "open")
+    other = member.select("token", F.col("x").alias("y"), F.col("part").alias("other"))
+    pairs = (member.join(other, "token").where(
+        (F.col("part") < F.col("other"))
+        & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
+        & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles")))
+        .groupBy("x", "y").agg(F.count("*").alias("n"))
+        .where(F.col("n") >= needed("x", "y", percent))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     more = verified(stored(pairs, "pairs"), docs, width, percent)
     groups = connected_components(links.union(more))
     named = firsts.join(groups, F.col("doc_id") == F.col("node"), "left").select(

@@ -175,9 +175,20 @@ def repeated_strings(open_runs: DataFrame, docs: DataFrame) -> DataFrame:
         group: list[tuple] = []
 
         def spans(group: list[tuple]) -> Iterator[tuple]:
+            later = []
             for size, places in repeat_groups([g[4] for g in group], [g[3] for g in group]):
                 found = sorted((group[p][1], group[p][2] + s) for p, s in places)
-                yield from ((doc, start, start + size) for doc, start in found[1:])
+                later += ((doc, start, start + size) for doc, start in found[1:])
+            doc, start, stop = None, 0, 0
+            for span in sorted(later):  # repeats inside longer ones add no bytes
+                if span[0] == doc and span[1] <= stop:
+                    stop = max(stop, span[2])
+                    continue
+                if doc is not None:
+                    yield doc, start, stop
+                doc, start, stop = span
+            if doc is not None:
+                yield doc, start, stop
 
         for batch in batches:
             out = []
