@@ -16,7 +16,7 @@ from tablekit.llm.scratch import stored
 from tablekit.tables import load
 
 # Counters of the sketch that estimates in how many documents a shingle occurs.
-SLOTS = 1 << 18
+SLOTS = 1 << 20
 # A prefix grows by one shingle for each of its shingles estimated in so many times the
 # documents of an average counter, up to MOST_SHARED.
 COSTLY, MOST_SHARED = 8, 4
@@ -28,10 +28,11 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     block = SLOTS // 32
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
+        total = np.zeros(SLOTS, dtype=np.int32)
         for batch in batches:
-            for own in shingle_sets(batch["text"], width):
-                np.add.at(total, own >> np.uint64(46), 1)
+            own = [x >> np.uint64(44) for x in shingle_sets(batch["text"], width)]
+            if own:
+                total += np.bincount(np.concatenate(own).astype(np.int64), minlength=SLOTS).astype(np.int32)
         yield pa.RecordBatch.from_pydict({
             "block": pa.array(range(32), pa.int32()),
             "counts": [total[i * block:(i + 1) * block].tobytes() for i in range(32)]})
@@ -40,7 +41,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts, np.int64)
+                sums[i] = sums.get(i, np.int64(0)) + np.frombuffer(counts, np.int32)
         yield pa.RecordBatch.from_pydict({"block": pa.array(list(sums), pa.int32()), "counts":
                                           pa.array([x.tobytes() for x in sums.values()], pa.binary())})
 
@@ -72,7 +73,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sizes, digests, shared, tokens = [], [], [], []
             for own in shingle_sets(batch["text"], width):
                 n = len(own)
-                rank = order[own >> np.uint64(46)]
+                rank = order[own >> np.uint64(44)]
                 base = n - (percent * n + 99) // 100 + 1
                 by_rank = np.argsort(rank, kind="stable")[:base + MOST_SHARED - 1]
                 need = min(MOST_SHARED, 1 + int((rank[by_rank[:base]] > costly).sum()),
@@ -98,7 +99,7 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     executors doesn't grow with the ids. It may let others through, but drops none that is
     asked for, and spares the texts of most documents a shuffle.
     """
-    size = 4 * SLOTS
+    size = SLOTS
 
     def slot(column: str):
         return F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(size)).cast("int").alias("slot")
@@ -135,16 +136,21 @@ def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return found.mapInArrow(similar, pairs.select("a", "b").schema)
 
 
+def common_shingles(x: str, y: str, percent: int):
+    """Common shingles that two sets of these sizes need to be similar."""
+    total = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
+    return F.ceil(percent * total / (100 + percent))
+
+
 def needed(x: str, y: str, percent: int):
     """Shingles that two similar sets share within their prefixes at least.
 
     The set whose prefix ends first holds all its other common shingles behind that, so
     the prefixes share what the similarity asks for less what fits there.
     """
-    total = F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles")
     behind = F.greatest(*[F.col(f"{c}.n_shingles") - F.col(f"{c}.length") for c in (x, y)])
     return F.greatest(F.least(f"{x}.shared", f"{y}.shared"),
-                      F.ceil(percent * total / (100 + percent)) - behind)
+                      common_shingles(x, y, percent) - behind)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -166,7 +172,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = stored(sets.groupBy("digest").agg(F.min(F.struct(
         "doc_id", "n_shingles", "shared", "prefix")).alias("f")).select("digest", "f.*"), "sets")
     sizes = F.struct("doc_id", "n_shingles", "shared", F.size("prefix").alias("length"))
-    tokens = firsts.select(sizes.alias("x"), F.explode("prefix").alias("token"))
+    tokens = firsts.select(sizes.alias("x"), F.posexplode("prefix").alias("at", "token"))
     lists = tokens.groupBy("token").agg(F.min("x").alias("first"), F.count("*").alias("n"))
     common = stored(tokens.join(lists.where("n > 1").drop("n"), "token"), "common")
     # Most of a group's lists start with its first document, but not all.
@@ -178,17 +184,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                    "links")
     groups = stored(connected_components(links), "groups")
     member = common.join(groups, F.col("x.doc_id") == F.col("node"), "left").select(
-        "token", "x", F.coalesce("component", "x.doc_id").alias("part"))
+        "token", "x", "at", F.coalesce("component", "x.doc_id").alias("part"))
     open_lists = (member.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("token"))
     member = stored(member.join(open_lists, "token"), "open")
-    other = member.select("token", F.col("x").alias("y"), F.col("part").alias("other"))
+    other = member.select("token", F.col("x").alias("y"), F.col("at").alias("y_at"),
+                          F.col("part").alias("other"))
+    shared = F.least("x.shared", "y.shared")
+    # Of the first ``shared`` common shingles, none stands so far back in either set that
+    # too few are left behind it. Frequent shingles stand last, so they rarely pair.
+    left = F.least(F.col("x.n_shingles") - F.col("at"), F.col("y.n_shingles") - F.col("y_at"))
     pairs = (member.join(other, "token").where(
         (F.col("part") < F.col("other"))
         & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
-        & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles")))
-        .groupBy("x", "y").agg(F.count("*").alias("n"))
-        .where(F.col("n") >= needed("x", "y", percent))
+        & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
+        & (left + shared > common_shingles("x", "y", percent)))
+        .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= shared)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     more = verified(stored(pairs, "pairs"), docs, width, percent)
     groups = connected_components(links.union(more))
