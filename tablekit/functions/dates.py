@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# What each part of a format must look like. The parser alone would take month names in
+# any letter case and numbers with extra digits.
+FORMAT_PARTS = {"yyyy": "[0-9]{4}", "yy": "[0-9]{2}", "MMMM": "[A-Z][a-z]+",
+                "MMM": "[A-Z][a-z]{2}", "MM": "[0-9]{2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
+
+
+def format_shape(fmt: str) -> str:
+    """A pattern for the whole text of a date in format ``fmt``."""
+    return "^" + re.sub("[A-Za-z]+", lambda part: FORMAT_PARTS[part[0]], fmt) + "$"
+
+
 def has_two_digit_year(fmt: str) -> bool:
     """True for a date format whose year has two digits ('yy')."""
     return "yy" in fmt and "yyy" not in fmt
@@ -52,7 +65,7 @@ def parse_date(
     value = F.trim(_col(text))
     parsed = []
     for fmt in formats:
-        d = F.try_to_date(value, fmt)
+        d = F.when(value.rlike(format_shape(fmt)), F.try_to_date(value, fmt))
         if max_year is not None and has_two_digit_year(fmt):
             d = fix_century(d, max_year)
         parsed.append(d)

@@ -15,7 +15,11 @@ def decode_json(payload: str | Column, schema: StructType | str) -> Column:
     """UTF-8 bytes (or text) to a struct. A value that is not a complete JSON object
     gives a struct of NULLs, never an error; unknown fields are ignored."""
     text = _col(payload).cast("string")
-    return F.from_json(text, schema, {"mode": "PERMISSIVE"})
+    # The parser stops behind the first object; as the one item of an array, a value with
+    # anything behind it is no longer valid.
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.from_json(F.when(single, text).otherwise("{"), schema,
+                       {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"})
 
 
 def encode_json(fields: dict[str, Column]) -> Column:

@@ -178,9 +178,12 @@ def rmse(pred: DataFrame, label: str = "rating", prediction: str = "prediction")
 
 def fit_kmeans(df: DataFrame, k: int, seed: int = 1, features: str = "features",
                max_iter: int = 200, tol: float = 0.0) -> Model:
-    """k-means on unscaled features, iterated until the centres stop moving (or
-    ``max_iter``), so every row sits at its nearest final centre."""
-    return KMeans(k=k, seed=seed, featuresCol=features, maxIter=max_iter, tol=tol).fit(df)
+    """k-means on unscaled features. With ``tol`` 0 the centres must stop moving within
+    ``max_iter`` steps, so every row sits at its nearest final centre; else it fails."""
+    model = KMeans(k=k, seed=seed, featuresCol=features, maxIter=max_iter, tol=tol).fit(df)
+    if tol == 0 and model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means has not converged in {max_iter} steps; raise max_iter")
+    return model
 
 
 def sweep_k(df: DataFrame, ks: Sequence[int] = (2, 10, 15, 20), seed: int = 1,
@@ -210,9 +213,11 @@ def fit_als(ratings: DataFrame, rank: int = 5, max_iter: int = 10, reg: float =
             nonnegative: bool = False, user: str = "user_id", item: str = "movie_id",
             rating: str = "rating", seed: int = 42) -> Model:
     """Explicit-feedback matrix factorisation; predictions for users or items unseen
-    in training are dropped."""
-    return ALS(rank=rank, maxIter=max_iter, regParam=reg, nonnegative=nonnegative,
-               userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop",
+    in training are dropped. Users and items are dealt into as many blocks as the cluster
+    has cores, 10 at least."""
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
+    return ALS(numUserBlocks=blocks, numItemBlocks=blocks, rank=rank, maxIter=max_iter, regParam=reg,
+               nonnegative=nonnegative, userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop",
                implicitPrefs=False, seed=seed).fit(ratings)
 
 

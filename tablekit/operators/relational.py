@@ -7,60 +7,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that a join may copy to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows; beyond the limit the table is
-    returned unmarked and Spark plans a shuffle join (AQE may still broadcast it
-    from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from tablekit.session import cut_lineage
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01,
              sample_fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Keys holding at least ``hot_share`` of a sample of the fact table.
-
-    At most ``1 / hot_share`` keys can qualify, so the result has a proven size bound
-    and may be broadcast. Which keys are found only affects speed, never results.
-    """
+    """Keys holding at least ``hot_share`` of a sample of the fact table, at most
+    ``1 / hot_share`` of them. Which keys are found only affects speed, never results."""
     sample = fact.select(key).where(F.col(key).isNotNull()).sample(fraction=sample_fraction,
                                                                    seed=seed)
-    sampled = sample.count()
-    threshold = max(1, int(hot_share * sampled))
-    return (sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= threshold).select(key))
+    counts = cut_lineage(sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n")))
+    sampled = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") >= max(1, int(hot_share * sampled))).select(key)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   max_broadcast_rows: int = BROADCAST_ROW_LIMIT, hot_share: float = 0.01,
-                   sample_fraction: float = 0.01, salts: int | None = None) -> DataFrame:
+                   hot_share: float = 0.01, sample_fraction: float = 0.01,
+                   salts: int | None = None) -> DataFrame:
     """Join a (skewed) fact table to a dimension with a unique ``key``.
 
-    A dimension proven small is broadcast. Otherwise hot keys (see :func:`hot_keys`,
-    at most ``1 / hot_share`` of them) are salted: their fact rows get a salt in
-    ``0..salts-1`` and their dimension rows are copied once per salt, so the shuffle
-    join on (key, salt) spreads a key holding a third of the facts over ``salts``
-    tasks. Other keys keep salt 0. The fact table is read once; the extra dimension
-    rows are bounded by ``salts / hot_share``. ``how`` is ``inner`` or ``left``.
+    Hot keys (see :func:`hot_keys`) are salted: their fact rows get a salt in
+    ``0..salts-1`` and their dimension rows are copied once per salt, so a key holding a
+    third of the facts spreads over ``salts`` tasks. Other keys keep salt 0. The salt is a
+    hash of the row, and both sides use one stored table of hot keys, so a retried task
+    salts alike. Spark still broadcasts a dimension of few bytes. ``how`` is ``inner`` or
+    ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_dimension keeps fact rows: how must be 'inner' or 'left'")
-    small = broadcast_if_small(dim, max_broadcast_rows)
-    if small is not dim:
-        return fact.join(small, key, how)
     n = int(salts or fact.sparkSession.sparkContext.defaultParallelism)
-    hot = F.broadcast(hot_keys(fact, key, hot_share, sample_fraction)
-                      .withColumn("_hot", F.lit(True)))
-    # rand(seed) is reproducible per input partition, so a retried task salts alike.
+    # At most 1 / hot_share keys, so the table may go to every executor.
+    hot = F.broadcast(cut_lineage(hot_keys(fact, key, hot_share, sample_fraction)
+                                  .withColumn("_hot", F.lit(True))))
     salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_hot"), F.floor(F.rand(17) * n))
+                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*fact.columns),
+                                                                     F.lit(n)))
                                .otherwise(0).cast("int"))
                    .drop("_hot"))
     salted_dim = (dim.join(hot, key, "left")

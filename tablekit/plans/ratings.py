@@ -23,7 +23,7 @@ def parse_ratings(lines: DataFrame, col: str = "line") -> DataFrame:
 
 def is_held_out() -> F.Column:
     """Held-out ratings: ``(user_id + movie_id) mod 5 = 0``."""
-    return F.pmod(F.col("user_id") + F.col("movie_id"), F.lit(5)) == 0
+    return F.pmod(F.col("user_id").cast("bigint") + F.col("movie_id"), F.lit(5)) == 0
 
 
 def als_recommendations(lines: DataFrame, n: int = 3) -> DataFrame:

@@ -8,8 +8,8 @@ Scale: rentals are the fact table and are skewed towards some cars and customers
 Every revenue report first pre-aggregates rentals by car (a partial aggregate runs
 before the shuffle, so a hot car costs one row per task), and only then joins the
 car dimension. Joins therefore see at most one row per car, whatever the skew.
-Row-level reports join cars with :func:`join_dimension`: broadcast when the car table
-is proven small, else hot cars are salted across several join tasks.
+Row-level reports join cars with :func:`join_dimension`: the rentals of hot
+cars are salted across several join tasks.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tablekit.functions.dates import days_between
 from tablekit.operators.aggregate import count_by
 from tablekit.operators.relational import (
-    broadcast_if_small,
     join_dimension,
     lookup_with_default,
     union_distinct,
@@ -56,7 +55,7 @@ def car_revenue(rentals: DataFrame, cars: DataFrame, *keys: str) -> DataFrame:
 def revenue_by_agency(rentals: DataFrame, cars: DataFrame, agencies: DataFrame) -> DataFrame:
     """Total rental revenue per agency name, highest first (NULL totals last)."""
     per_car = car_revenue(rentals, cars)
-    names = broadcast_if_small(agencies.select("agency_id", "agency_name"))
+    names = agencies.select("agency_id", "agency_name")
     return (per_car.join(names, "agency_id")
             .groupBy("agency_name").agg(F.sum("revenue").alias("total_revenue"))
             .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("agency_name")))
@@ -65,7 +64,7 @@ def revenue_by_agency(rentals: DataFrame, cars: DataFrame, agencies: DataFrame)
 def popular_brands(rentals: DataFrame, cars: DataFrame, brands: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` brand names with the most rentals; ids sharing a name pool together."""
     per_car = rental_days_by(rentals.where(F.col("car_id").isNotNull()), "car_id")
-    names = broadcast_if_small(brands.select("brand_id", "brand_name"))
+    names = brands.select("brand_id", "brand_name")
     return (per_car.join(cars.select("car_id", "brand_id"), "car_id")
             .join(names, "brand_id")
             .groupBy("brand_name").agg(F.sum("rental_rows").cast("long").alias("rental_count"))
@@ -109,8 +108,8 @@ def top_models_by_revenue(rentals: DataFrame, cars: DataFrame, k: int = 5) -> Da
 def rental_star_join(rentals: DataFrame, cars: DataFrame, brands: DataFrame,
                      agencies: DataFrame) -> DataFrame:
     """Flat rental facts with car, brand and agency names; unmatched rows drop out."""
-    brand_names = broadcast_if_small(brands.select("brand_id", "brand_name"))
-    agency_names = broadcast_if_small(agencies.select("agency_id", "agency_name", "city"))
+    brand_names = brands.select("brand_id", "brand_name")
+    agency_names = agencies.select("agency_id", "agency_name", "city")
     car_cols = cars.select("car_id", "car_name", "brand_id", "agency_id", "price_per_day")
     return (join_dimension(rentals, car_cols, "car_id")
             .join(brand_names, "brand_id")

@@ -204,14 +204,16 @@ def run_publish_sensor_json(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_payloads(decode_sensor_payloads(load(spark, folder, "broker_records")))
 
 
-def run_sensor_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Land decoded readings as Parquet partitioned by the UTC date of ``ts``; the
-    folder and checkpoint make the job restartable. Returns the landed rows."""
-    target = scratch_path(spark, "sensor-archive")
+def run_sensor_archive_stream(spark: SparkSession, folder: str, target: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    """Land decoded readings as Parquet partitioned by the UTC date of ``ts`` and return
+    the landed rows. Run again with the same ``target`` and ``checkpoint``, the job goes
+    on where it stopped; without them each run makes a new archive."""
+    target = target or scratch_path(spark, "sensor-archive")
+    checkpoint = checkpoint or scratch_path(spark, "sensor-archive-ckpt")
     readings = decode_sensor_payloads(_records_stream(spark, folder)).withColumn(
         "ts_date", F.to_date("ts"))
-    await_stream(archive_stream(readings, target, scratch_path(spark, "sensor-archive-ckpt"),
-                                ["ts_date"]))
+    await_stream(archive_stream(readings, target, checkpoint, ["ts_date"]))
     return spark.read.parquet(target).select(*READING_COLUMNS)
 
 

@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+
+# Marker columns of partitioned tables: was this partition value empty text?
+EMPTY = "_empty_"
 
 
 def from_rows(spark: SparkSession, rows: Sequence, schema: StructType | str | Sequence[str] | None = None
@@ -44,8 +48,10 @@ def read_csv(spark: SparkSession, path: str, infer: bool = True, schema: StructT
 
 
 def read_csv_strict(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Declared schema, no inference; a malformed row fails the job when read."""
-    return read_csv(spark, path, schema=schema, mode="FAILFAST", **options)
+    """Declared schema, no inference; a malformed row, or a header whose names differ from
+    the schema or stand in another order, fails the job when read."""
+    return read_csv(spark, path, schema=schema, mode="FAILFAST",
+                    **{"enforceSchema": "false", **options})
 
 
 def read_csv_permissive(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
@@ -79,17 +85,27 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
                       max_records_per_file: int = 5_000_000) -> None:
     """Write Parquet into partition directories (``by`` in order).
 
-    ``mode`` is ``errorifexists`` (fail if the folder exists) or ``overwrite``. Rows
-    are rebalanced by the partition columns first: AQE splits a hot partition value
-    over several tasks and merges small ones, so no task writes a skewed directory
-    alone and directories do not fill with tiny files.
+    ``mode`` is ``errorifexists`` (fail if the folder exists) or ``overwrite``. Rows are
+    range-sorted by the partition columns and a hash of the row, so that each task writes
+    few directories and a hot value is shared by several tasks. A directory name can't
+    tell empty text from NULL, so a marker column keeps it apart for
+    :func:`read_partitioned`.
     """
-    (df.hint("rebalance", *by).write.mode(mode)
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    text = [f.name for f in df.schema if f.name in by and isinstance(f.dataType, StringType)]
+    marked = df.withColumns({EMPTY + c: F.col(c) == "" for c in text})
+    (marked.repartitionByRange(tasks, *by, F.xxhash64(*df.columns)).write.mode(mode)
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy(*by).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned Parquet folder back with the given column types and order.
-    NULL partition values come back as NULL."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    NULL and empty partition values come back as they were."""
+    text = [f.name for f in schema if isinstance(f.dataType, StringType)]
+    stored = StructType([*schema, *[StructField(EMPTY + c, BooleanType()) for c in text]])
+    return spark.read.schema(stored).parquet(path).select(*[
+        F.when(F.col(EMPTY + c), "").otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+        for c in schema.fieldNames()])

@@ -47,8 +47,9 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored Parquet table of a data folder read as a stream of its files."""
+    """A stored Parquet table of a data folder, one file or a folder of part files, read
+    as a stream of its files. A stream source takes a folder or a pattern but no single
+    file, so the name is written as a pattern that only this table matches."""
     schema = spark.read.parquet(table_path(folder, name)).schema
-    return file_stream(spark, folder, schema, fmt="parquet",
-                       max_files_per_trigger=max_files_per_trigger,
-                       pathGlobFilter=f"{name}.parquet")
+    return file_stream(spark, f"{table_path(folder, name)[:-1]}[t]", schema, fmt="parquet",
+                       max_files_per_trigger=max_files_per_trigger)

@@ -202,7 +202,7 @@ def test_join_dimension_splits_hot_keys_without_changing_rows(spark, how):
     dim = spark.range(0, 99).selectExpr("id AS k", "concat('name', id) AS name")
     hot = [r.k for r in RE.hot_keys(facts, "k", hot_share=0.1, sample_fraction=0.5).collect()]
     assert hot == [0]
-    split = RE.join_dimension(facts, dim, "k", how, max_broadcast_rows=10, hot_share=0.1,
+    split = RE.join_dimension(facts, dim, "k", how, hot_share=0.1,
                               sample_fraction=0.5)
     plain = facts.join(dim, "k", how)
     assert sorted(rows(split.select("fact_id", "k", "name"))) == \
@@ -256,12 +256,40 @@ def test_split_fields_takes_the_separator_literally(spark):
     assert rows(out) == [(1, 2.5), (3, 4.0)]
 
 
-def test_join_dimension_salts_only_when_the_dimension_is_large(spark):
-    facts = spark.range(0, 1000).selectExpr("id AS fact_id", "id % 10 AS k")
-    dim = spark.range(0, 10).selectExpr("id AS k", "id * 2 AS v")
-    small = RE.join_dimension(facts, dim, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in small and "_salt" not in small
-    large = RE.join_dimension(facts, dim, "k", max_broadcast_rows=5, hot_share=0.05,
-                              sample_fraction=1.0)
-    assert "_salt" in large._jdf.queryExecution().executedPlan().toString()
-    assert large.count() == 1000
+def test_join_dimension_keeps_every_row_of_an_aggregated_input(spark):
+    # made-up facts that arrive in another order whenever they are computed again
+    facts = (spark.range(0, 3000).selectExpr("id % 1500 AS fact_id", "id % 2 * (id % 7) AS k")
+             .groupBy("fact_id", "k").count())
+    dim = spark.range(0, 7).selectExpr("id AS k", "id * 2 AS v")
+    joined = RE.join_dimension(facts, dim, "k", hot_share=0.05, sample_fraction=0.5, salts=5)
+    assert joined.count() == facts.count()
+    assert joined.where("v <> k * 2").count() == 0
+
+
+def test_partitioned_table_keeps_empty_text_and_null_apart(spark, tmp_path):
+    rows_in = [("", 1), (None, 2), ("Peru", 3)]
+    df = spark.createDataFrame(rows_in, "country string, n int")
+    IO.write_partitioned(df, str(tmp_path / "t"), ["country"])
+    back = IO.read_partitioned(spark, str(tmp_path / "t"), df.schema)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows_in
+
+
+def test_strict_csv_rejects_a_reordered_header(spark, tmp_path):
+    (tmp_path / "f.csv").write_text("origin,airline\nPeru,Inca Air\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        IO.read_csv_strict(spark, str(tmp_path), "airline string, origin string").collect()
+
+
+def test_dates_must_have_the_shape_of_their_format(spark):
+    texts = ["12-Jun-98", "12-jun-98", "012-Jun-98", "October, 2006", "OCTOBER, 2006"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(dates.parse_date("t", dates.MOVIE_DATE_FORMATS, 2024)).collect()]
+    assert [d and d.isoformat() for d in got] == ["1998-06-12", None, None, "2006-10-01", None]
+
+
+def test_json_must_be_one_whole_object(spark):
+    # made-up payloads: a good one, junk behind it, a cut-off one, a quoted number
+    texts = ['{"t": 1.5}', '{"t": 1.5} x', '{"t": 1.5}, {"t": 2}', '{"t": 1', '{"t": "NaN"}', None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    got = [r[0] for r in df.select(decode_json("v", "t double").alias("s")).select("s.t").collect()]
+    assert got == [1.5, None, None, None, None, None]

@@ -171,3 +171,24 @@ def test_print_records_to_console(spark, odd):
         assert query.lastProgress["numInputRows"] > 0
     finally:
         query.stop()
+
+
+def test_a_table_stored_as_a_folder_streams_all_its_rows(spark, tiny, tmp_path):
+    records = load(spark, tiny, "broker_records")
+    records.repartition(4).write.parquet(str(tmp_path / "broker_records.parquet"))
+    want = SN.run_decode_sensor_payloads(spark, tiny)
+    got = SN.run_decode_sensor_payloads(spark, str(tmp_path))
+    assert want.count() > 0
+    assert normalise(got.collect()) == normalise(want.collect())
+
+
+def test_archive_job_goes_on_where_it_stopped(spark, tiny, tmp_path):
+    records = load(spark, tiny, "broker_records")
+    places = {"target": str(tmp_path / "archive"), "checkpoint": str(tmp_path / "checkpoint")}
+    folder = tmp_path / "in"
+    for part in (0, 1):  # the second half arrives while the job is stopped
+        records.where(F.pmod("offset", F.lit(2)) == part).write.mode("append").parquet(
+            str(folder / "broker_records.parquet"))
+        landed = SN.run_sensor_archive_stream(spark, str(folder), **places)
+    assert normalise(landed.collect()) == normalise(SN.decode_sensor_payloads(records).select(
+        *landed.columns).collect())
