@@ -115,6 +115,18 @@ def linear_model_summary(model: Model, feature_names: Sequence[str]) -> DataFram
     return SparkSession.getActiveSession().createDataFrame(rows, "term string, coefficient double")
 
 
+def training_summary(model: Model) -> DataFrame:
+    """How the fit of a binary linear model went, as (metric, iteration, value): the loss at
+    the start (0) and after each iteration, then accuracy and area under the ROC curve on
+    the training rows."""
+    fit = model.summary
+    rows = [("loss", i, float(x)) for i, x in enumerate(fit.objectiveHistory)]
+    last = len(rows) - 1
+    rows += [("accuracy", last, float(fit.accuracy)), ("area_under_roc", last, float(fit.areaUnderROC))]
+    return SparkSession.getActiveSession().createDataFrame(
+        rows, "metric string, iteration int, value double")
+
+
 def tree_rules(model: Model) -> DataFrame:
     """The learned splits, one row per line of the tree's description."""
     lines = model.toDebugString.splitlines()

@@ -75,6 +75,12 @@ def heart_model_summary(study: DataFrame) -> DataFrame:
     return risk_model_outputs(study)[1]
 
 
+def heart_training_summary(study: DataFrame) -> DataFrame:
+    """Loss per iteration, accuracy and area under the ROC curve of the risk model's fit."""
+    return ml.training_summary(ml.risk_model(study, FEATURES, LABEL, is_test(), "patient_id",
+                                             max_iter=10, reg=0.01)[1])
+
+
 def heart_svm(study: DataFrame) -> DataFrame:
     """Held-out participants with label, SVM margin and prediction (margin > 0)."""
     data = heart_features(study)
@@ -105,6 +111,10 @@ def run_heart_model_summary(spark: SparkSession, folder: str) -> DataFrame:
     return heart_model_summary(load(spark, folder, "heart_study"))
 
 
+def run_heart_training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return heart_training_summary(load(spark, folder, "heart_study"))
+
+
 def run_heart_svm(spark: SparkSession, folder: str) -> DataFrame:
     return heart_svm(load(spark, folder, "heart_study"))
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tablekit.functions.dates import MOVIE_DATE_FORMATS, parse_date
 from tablekit.functions.scalar import band, relative_change
+from tablekit.operators.columns import sql_over_views
 from tablekit.operators.relational import extract_dimension
 from tablekit.session import scratch_path
 from tablekit.tables import load
@@ -92,6 +93,21 @@ def highly_rated(movies: DataFrame, above: float = 8.0) -> DataFrame:
     return movies.where(F.col("imdb_rating") > F.lit(above)).select("title", "imdb_rating")
 
 
+# Highly rated movies with the size of their genre; movies without a genre are one group.
+GENRE_HIGHLIGHTS = """
+SELECT m.title, m.imdb_rating, m.major_genre, g.genre_count
+FROM movies m
+JOIN (SELECT major_genre, COUNT(*) AS genre_count FROM movies GROUP BY major_genre) g
+  ON m.major_genre IS NOT DISTINCT FROM g.major_genre
+WHERE m.imdb_rating > 8.0
+"""
+
+
+def genre_highlights(movies: DataFrame) -> DataFrame:
+    """:data:`GENRE_HIGHLIGHTS` over ``movies`` registered as a view."""
+    return sql_over_views(movies.sparkSession, GENRE_HIGHLIGHTS, movies=movies)
+
+
 def genre_counts(movies: DataFrame) -> DataFrame:
     """Movies per major genre, NULL included."""
     return movies.groupBy("major_genre").agg(F.count(F.lit(1)).alias("movie_count"))
@@ -147,6 +163,10 @@ def run_highly_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
     return highly_rated(load(spark, folder, "movies"))
 
 
+def run_genre_highlights(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_highlights(load(spark, folder, "movies", "title", "imdb_rating", "major_genre"))
+
+
 def run_genre_counts(spark: SparkSession, folder: str) -> DataFrame:
     return genre_counts(load(spark, folder, "movies"))
 

@@ -5,7 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.functions.dates import date_parts, parse_date
+from tablekit.functions.scalar import recode
+from tablekit.functions.text import join_strings
+
 LARGE_ORDER_THRESHOLD = 1000
+ORDER_DATE_FORMATS = ("yyyy-MM-dd", "MM/dd/yyyy")
+STATUS_CODES = {"F": 1, "O": 2, "P": 3}
+
+
+def order_details(orders: DataFrame) -> DataFrame:
+    """Add ``full_name``, ``order_date`` with its year and month, and ``status_code`` to
+    orders with first_name, last_name, order_date_text and status. A missing name part,
+    an unknown date form or an unknown status gives NULL."""
+    named = orders.withColumns({
+        "full_name": join_strings(" ", "first_name", "last_name"),
+        "order_date": parse_date("order_date_text", ORDER_DATE_FORMATS),
+        "status_code": recode("status", STATUS_CODES)})
+    return date_parts(named, "order_date", "order_")
 
 
 def price_orders(orders: DataFrame, threshold: float = LARGE_ORDER_THRESHOLD,

@@ -61,3 +61,11 @@ def test_distributor_facts_are_rekeyed(spark, odd):
     assert fact.count() == load(spark, odd, "movies").count()
     missing = fact.where("distributor_key IS NOT NULL").join(dim, "distributor_key", "left_anti")
     assert missing.count() == 0
+
+
+def test_genre_highlights_equal_the_report_without_sql(spark):
+    films = spark.createDataFrame(
+        [("A", 9.0, "Drama"), ("B", 8.0, "Drama"), ("C", 8.5, None), ("D", None, None), ("A", 9.0, "Drama")],
+        "title string, imdb_rating double, major_genre string")
+    got = sorted(map(tuple, MV.genre_highlights(films).collect()))
+    assert got == [("A", 9.0, "Drama", 3), ("A", 9.0, "Drama", 3), ("C", 8.5, None, 2)]

@@ -293,3 +293,13 @@ def test_json_must_be_one_whole_object(spark):
     df = spark.createDataFrame([(t,) for t in texts], "v string")
     got = [r[0] for r in df.select(decode_json("v", "t double").alias("s")).select("s.t").collect()]
     assert got == [1.5, None, None, None, None, None]
+
+
+def test_order_details_of_hand_written_orders(spark):
+    from tablekit.plans.orders import order_details
+    made_up = [("Ann", "Lee", "2024-03-09", "F"), ("Ann", None, "12/31/2023", "P"),
+               ("Bo", "Ray", "31.12.2023", "x")]
+    got = order_details(spark.createDataFrame(
+        made_up, "first_name string, last_name string, order_date_text string, status string"))
+    assert rows(got.select("full_name", "order_year", "order_month", "status_code")) == [
+        ("Ann Lee", 2024, 3, 1), (None, 2023, 12, 3), ("Bo Ray", None, None, None)]
