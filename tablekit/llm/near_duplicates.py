@@ -20,6 +20,8 @@ SLOTS = 1 << 20
 # A prefix grows by one shingle for each of its shingles estimated in so many times the
 # documents of an average counter, up to MOST_SHARED.
 COSTLY, MOST_SHARED = 8, 4
+# Each set is summed up in so many 64-bit words of parity bits.
+MARKS = 8
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -53,9 +55,15 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return total
 
 
+def parity_marks(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of the set's shingles fall on each of them."""
+    bits = np.bincount((shingles % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS)
+    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+
+
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: ``n_shingles``, ``digest`` of the set, ``shared`` and
-    ``prefix``.
+    """One row per document: ``n_shingles``, ``digest`` of the set, its parity ``marks``,
+    ``shared`` and ``prefix``.
 
     Shingles are ordered from rare to frequent. Two sets that are similar enough share
     ``shared`` shingles at least (the smaller of both numbers) within their prefixes. It
@@ -70,7 +78,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, shared, tokens = [], [], [], []
+            sizes, digests, marks, shared, tokens = [], [], [], [], []
             for own in shingle_sets(batch["text"], width):
                 n = len(own)
                 rank = order[own >> np.uint64(44)]
@@ -80,15 +88,18 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                            max(1, n - base + 1))
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
+                marks.append(parity_marks(own))
                 shared.append(need)
                 tokens.append(own[by_rank[:base + need - 1]].view(np.int64) if n else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(shared, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "shared", "prefix"])
+                 pa.array(marks, pa.list_(pa.int64())), pa.array(shared, pa.int32()),
+                 pa.array(tokens, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "marks", "shared", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {ids}, n_shingles bigint, digest binary, shared int, prefix array<bigint>")
+        describe, f"doc_id {ids}, n_shingles bigint, digest binary, marks array<bigint>, shared int,"
+                  " prefix array<bigint>")
 
 
 def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -153,6 +164,16 @@ def needed(x: str, y: str, percent: int):
                       common_shingles(x, y, percent) - behind)
 
 
+def marked_apart(marks: str, other: str):
+    """Shingles that stand in only one of two sets, at least.
+
+    A common shingle flips the same bit of both, so each bit that differs is due to
+    another shingle that one set lacks.
+    """
+    return sum((F.bit_count(F.get(marks, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))))
+                for i in range(MARKS)), F.lit(0))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``n_shingles`` and ``component_id`` of every document.
 
@@ -165,12 +186,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one partner each, the first document of a list they share most with, which joins
     groups of near copies of any size by as many links as they have members. Only
     documents of different components are then paired in full: every pair that shares
-    enough of its prefixes is verified on the whole sets, so no link is lost.
+    enough of its prefixes, and whose parity marks don't prove it too different, is
+    verified on the whole sets, so no link is lost.
     """
     described = stored(prefixes(docs, width, percent), "prefixes")
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = stored(sets.groupBy("digest").agg(F.min(F.struct(
-        "doc_id", "n_shingles", "shared", "prefix")).alias("f")).select("digest", "f.*"), "sets")
+        "doc_id", "n_shingles", "shared", "prefix", "marks")).alias("f")).select("digest", "f.*"), "sets")
     sizes = F.struct("doc_id", "n_shingles", "shared", F.size("prefix").alias("length"))
     tokens = firsts.select(sizes.alias("x"), F.posexplode("prefix").alias("at", "token"))
     lists = tokens.groupBy("token").agg(F.min("x").alias("first"), F.count("*").alias("n"))
@@ -187,9 +209,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "token", "x", "at", F.coalesce("component", "x.doc_id").alias("part"))
     open_lists = (member.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("token"))
-    member = stored(member.join(open_lists, "token"), "open")
+    marks = firsts.select(F.col("doc_id").alias("marked"), "marks")
+    member = stored(member.join(open_lists, "token").join(marks, F.col("x.doc_id") == F.col("marked"))
+                    .drop("marked"), "open")
     other = member.select("token", F.col("x").alias("y"), F.col("at").alias("y_at"),
-                          F.col("part").alias("other"))
+                          F.col("part").alias("other"), F.col("marks").alias("y_marks"))
     shared = F.least("x.shared", "y.shared")
     # Of the first ``shared`` common shingles, none stands so far back in either set that
     # too few are left behind it. Frequent shingles stand last, so they rarely pair.
@@ -198,7 +222,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         (F.col("part") < F.col("other"))
         & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
         & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
-        & (left + shared > common_shingles("x", "y", percent)))
+        & (left + shared > common_shingles("x", "y", percent))
+        & (marked_apart("marks", "y_marks") + 2 * common_shingles("x", "y", percent)
+           <= F.col("x.n_shingles") + F.col("y.n_shingles")))
         .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= shared)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     more = verified(stored(pairs, "pairs"), docs, width, percent)
