@@ -164,14 +164,16 @@ def needed(x: str, y: str, percent: int):
                       common_shingles(x, y, percent) - behind)
 
 
-def marked_apart(marks: str, other: str):
-    """Shingles that stand in only one of two sets, at least.
+def not_marked_apart(x: str, y: str, percent: int):
+    """Whether the parity marks ``x_marks`` and ``y_marks`` leave room for the similarity.
 
     A common shingle flips the same bit of both, so each bit that differs is due to
     another shingle that one set lacks.
     """
-    return sum((F.bit_count(F.get(marks, F.lit(i)).bitwiseXOR(F.get(other, F.lit(i))))
-                for i in range(MARKS)), F.lit(0))
+    apart = sum((F.bit_count(F.get(f"{x}_marks", F.lit(i)).bitwiseXOR(F.get(f"{y}_marks", F.lit(i))))
+                 for i in range(MARKS)), F.lit(0))
+    return (apart + 2 * common_shingles(x, y, percent)
+            <= F.col(f"{x}.n_shingles") + F.col(f"{y}.n_shingles"))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -194,12 +196,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     firsts = stored(sets.groupBy("digest").agg(F.min(F.struct(
         "doc_id", "n_shingles", "shared", "prefix", "marks")).alias("f")).select("digest", "f.*"), "sets")
     sizes = F.struct("doc_id", "n_shingles", "shared", F.size("prefix").alias("length"))
-    tokens = firsts.select(sizes.alias("x"), F.posexplode("prefix").alias("at", "token"))
-    lists = tokens.groupBy("token").agg(F.min("x").alias("first"), F.count("*").alias("n"))
-    common = stored(tokens.join(lists.where("n > 1").drop("n"), "token"), "common")
+    sizes = firsts.select(F.col("doc_id").alias("sized"), sizes.alias("x"))
+    # Most shingles stand in one prefix only, so they travel with nothing but the id.
+    tokens = firsts.select("doc_id", F.posexplode("prefix").alias("at", "token"))
+    lists = tokens.groupBy("token").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
+    lists = lists.where("n > 1").join(sizes, F.col("head") == F.col("sized")).select(
+        "token", F.col("x").alias("first"))
+    common = stored(tokens.join(lists, "token").join(sizes, F.col("doc_id") == F.col("sized"))
+                    .select("token", "x", "at", "first"), "common")
+    x_marks = firsts.select(F.col("doc_id").alias("x_id"), F.col("marks").alias("x_marks"))
+    first_marks = x_marks.toDF("first_id", "first_marks")
     # Most of a group's lists start with its first document, but not all.
     partner = (common.where("first.doc_id < x.doc_id").groupBy("first", "x")
                .agg(F.count("*").alias("n")).where(F.col("n") >= needed("first", "x", percent))
+               .join(x_marks, F.col("x.doc_id") == F.col("x_id"))
+               .join(first_marks, F.col("first.doc_id") == F.col("first_id"))
+               .where(not_marked_apart("first", "x", percent))
                .groupBy(F.col("x.doc_id").alias("b"))
                .agg(F.max_by("first.doc_id", F.struct("n", "first.doc_id")).alias("a")))
     links = stored(verified(stored(partner.select("a", "b"), "partners"), docs, width, percent),
@@ -209,11 +221,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "token", "x", "at", F.coalesce("component", "x.doc_id").alias("part"))
     open_lists = (member.groupBy("token").agg(F.min("part").alias("low"), F.max("part").alias("high"))
                   .where("low < high").select("token"))
-    marks = firsts.select(F.col("doc_id").alias("marked"), "marks")
-    member = stored(member.join(open_lists, "token").join(marks, F.col("x.doc_id") == F.col("marked"))
-                    .drop("marked"), "open")
+    member = stored(member.join(open_lists, "token").join(x_marks, F.col("x.doc_id") == F.col("x_id"))
+                    .drop("x_id"), "open")
     other = member.select("token", F.col("x").alias("y"), F.col("at").alias("y_at"),
-                          F.col("part").alias("other"), F.col("marks").alias("y_marks"))
+                          F.col("part").alias("other"), F.col("x_marks").alias("y_marks"))
     shared = F.least("x.shared", "y.shared")
     # Of the first ``shared`` common shingles, none stands so far back in either set that
     # too few are left behind it. Frequent shingles stand last, so they rarely pair.
@@ -223,8 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
         & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
         & (left + shared > common_shingles("x", "y", percent))
-        & (marked_apart("marks", "y_marks") + 2 * common_shingles("x", "y", percent)
-           <= F.col("x.n_shingles") + F.col("y.n_shingles")))
+        & not_marked_apart("x", "y", percent))
         .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= shared)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
     more = verified(stored(pairs, "pairs"), docs, width, percent)
