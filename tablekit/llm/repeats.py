@@ -18,6 +18,8 @@ LENGTH = 100
 # Bytes of an anchor. Every string of LENGTH bytes holds one at the same place wherever
 # the string stands.
 ANCHOR = 20
+# Most pieces with one anchor that are searched together, with all their suffixes in memory.
+GROUP = 2000
 SLICE = 1 << 20
 PLACE = np.uint64((1 << 22) - 1)
 
@@ -58,29 +60,35 @@ def anchored_runs(data: np.ndarray, ends: np.ndarray, length: int = LENGTH):
 RUN = "gram bigint, content bigint, doc_id bigint, start bigint, strings bigint, covered boolean"
 
 
-def corpus_runs(docs: DataFrame) -> DataFrame:
-    """Runs of all texts. Of runs with equal bytes in one batch only the first can be the
+def run_batch(gram: np.ndarray, content: np.ndarray, doc: np.ndarray, text: np.ndarray,
+              start: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Runs as a batch of :data:`RUN`. Of runs with equal bytes only the first can be the
     first of the corpus; the others are marked ``covered``, joined where they touch and
     dealt out by document, so that common passages don't pile up in one task."""
+    order = np.lexsort((start, doc, content, gram))
+    again = np.zeros(len(order), dtype=bool)
+    again[order[1:]] = ((gram[order[1:]] == gram[order[:-1]])
+                        & (content[order[1:]] == content[order[:-1]]))
+    new = ~again
+    new[1:] |= (text[1:] != text[:-1]) | again[1:] & ~again[:-1] | \
+        (start[1:] != start[:-1] + count[:-1])
+    kept = np.flatnonzero(new)
+    count = np.add.reduceat(count, kept) if len(kept) else count
+    gram = np.where(again[kept], mixed(doc[kept].astype(np.uint64)), gram[kept])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (gram.view(np.int64), content[kept].view(np.int64),
+                               doc[kept].astype(np.int64), start[kept], count, again[kept])],
+        ["gram", "content", "doc_id", "start", "strings", "covered"])
+
+
+def corpus_runs(docs: DataFrame) -> DataFrame:
+    """Runs of all texts; those that repeat another one of their batch are ``covered``."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, ends = text_bytes(batch["text"])
             text, start, count, gram, content = anchored_runs(data, ends)
             doc = batch["doc_id"].to_numpy(zero_copy_only=False)[text]
-            order = np.lexsort((start, doc, content, gram))
-            again = np.zeros(len(order), dtype=bool)
-            again[order[1:]] = ((gram[order[1:]] == gram[order[:-1]])
-                                & (content[order[1:]] == content[order[:-1]]))
-            new = ~again
-            new[1:] |= (text[1:] != text[:-1]) | again[1:] & ~again[:-1] | \
-                (start[1:] != start[:-1] + count[:-1])
-            kept = np.flatnonzero(new)
-            count = np.add.reduceat(count, kept) if len(kept) else count
-            gram = np.where(again[kept], mixed(doc[kept].astype(np.uint64)), gram[kept])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (gram.view(np.int64), content[kept].view(np.int64),
-                                       doc[kept].astype(np.int64), start[kept], count, again[kept])],
-                ["gram", "content", "doc_id", "start", "strings", "covered"])
+            yield run_batch(gram, content, doc, text, start, count)
 
     return docs.select("doc_id", "text").mapInArrow(runs, RUN)
 
@@ -159,18 +167,39 @@ def repeat_groups(pieces: list[bytes], counts: list[int], length: int = LENGTH
     return out
 
 
-def repeated_strings(open_runs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Spans (doc_id, start, stop) of open runs that stand earlier in other surroundings.
+def run_pieces(runs: DataFrame, docs: DataFrame) -> DataFrame:
+    """(gram, doc_id, start, strings, piece): the bytes of each run, cut from its document."""
+    return (runs.join(docs.select(F.col("doc_id").alias("its_id"), "text"),
+                      F.col("doc_id") == F.col("its_id"))
+            .select("gram", "doc_id", "start", "strings", F.encode("text", "UTF-8").substr(
+                (F.col("start") + 1).cast("int"), (F.col("strings") + LENGTH - 1).cast("int"))
+                .alias("piece")))
 
-    Each run's bytes are cut from its document. Runs with one anchor meet in one task,
-    where the repeats among them are found; all places but the first are spans.
-    """
-    pieces = (open_runs.join(docs.select(F.col("doc_id").alias("its_id"), "text"),
-                             F.col("doc_id") == F.col("its_id"))
-              .select("gram", "doc_id", "start", "strings", F.encode("text", "UTF-8").substr(
-                  (F.col("start") + 1).cast("int"), (F.col("strings") + LENGTH - 1).cast("int"))
-                  .alias("piece")))
 
+def single_strings(pieces: DataFrame) -> DataFrame:
+    """Every string of LENGTH bytes in some pieces as a run of its own, dealt out by all its
+    bytes instead of its anchor. A frequent anchor thus spreads over all tasks."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranges = Ranges(np.frombuffer(b"".join(batch["piece"].to_pylist()), np.uint8))
+            gram, doc, start, count = (batch[c].to_numpy() for c in
+                                       ("gram", "doc_id", "start", "strings"))
+            piece = np.repeat(np.arange(len(count)), count)
+            place = np.arange(len(piece))
+            at = place + piece * (LENGTH - 1)  # a piece has LENGTH - 1 bytes more than strings
+            yield run_batch(ranges.hash(at, at + LENGTH), gram[piece].view(np.uint64), doc[piece],
+                            piece, start[piece] + place - (np.cumsum(count) - count)[piece],
+                            np.ones(len(piece), np.int64))
+
+    return pieces.mapInArrow(strings, RUN)
+
+
+def repeated_strings(pieces: DataFrame) -> DataFrame:
+    """Spans (doc_id, start, stop) of pieces that stand earlier in other surroundings.
+
+    Pieces with one anchor, at most GROUP, meet in one task, where the repeats among them
+    are found; all places but the first are spans.
+    """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
 
@@ -216,9 +245,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     to the front of the same one. Spans of a document may overlap."""
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = stored(settled(corpus_runs(docs)), "runs")
-    known = runs.where("covered").select("doc_id", "start", (
+    open_runs = runs.where("NOT covered")
+    # One row for more than GROUP runs, so this table is small enough to broadcast.
+    frequent = F.broadcast(stored(open_runs.groupBy("gram").count().where(
+        F.col("count") > GROUP).select("gram"), "frequent"))
+    single = settled(single_strings(run_pieces(
+        open_runs.join(frequent, "gram", "left_semi"), docs)))
+    known = runs.union(single).where("covered").select("doc_id", "start", (
         F.col("start") + F.col("strings") + LENGTH - 1).alias("stop"))
-    return known.union(repeated_strings(runs.where("NOT covered"), docs))
+    return known.union(repeated_strings(run_pieces(
+        open_runs.join(frequent, "gram", "left_anti"), docs)))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

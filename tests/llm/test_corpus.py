@@ -38,9 +38,9 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_repeats_match_brute_force(docs):
+def check_repeats(texts, docs):
     seen, got = set(), by_id(repeats.remove_repeats(docs))
-    for i, text in enumerate(TEXTS):
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = [False] * len(data)
         for s in range(len(data) - 99):
@@ -53,6 +53,26 @@ def test_repeats_match_brute_force(docs):
         assert bytes(got[i]["kept"]) == bytes(b for b, g in zip(data, gone) if not g)
 
 
+def test_repeats_match_brute_force(docs):
+    check_repeats(TEXTS, docs)
+
+
+def test_frequent_phrases_are_never_gathered_whole(spark, monkeypatch):
+    search = repeats.repeat_groups
+
+    def few(pieces, counts):
+        assert len(pieces) <= 20
+        return search(pieces, counts)
+
+    monkeypatch.setattr(repeats, "GROUP", 20, raising=False)
+    monkeypatch.setattr(repeats, "repeat_groups", few)
+    # a phrase shorter than a repeat and a longer one, each in ever-changing surroundings
+    texts = [prose(9 + i % 7, 1000 + i) + PASSAGE[:(70, 150)[i % 2]] + prose(20, 2000 + i)
+             for i in range(120)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    check_repeats(texts, df.repartition(5))
+
+
 def test_near_duplicates_match_brute_force(docs):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
