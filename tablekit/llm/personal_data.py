@@ -28,6 +28,14 @@ SECRET = re.compile(r"[\x20]?[:=][\x20]?[\"']?([A-Za-z0-9+/_.-]{12,})")
 ACCOUNT = re.compile(r"[\x20:#]{1,3}([A-Z]{2}[0-9]{2}(?:[\x20]?[A-Z0-9]){11,30})")
 SECRET_CUES = ("token", "secret", "password", "api_key", "apikey")
 ACCOUNT_CUES = ("iban", "account")
+# Characters of an account number by its country; text may follow it after a blank.
+ACCOUNT_SIZES = {country: size for size, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 
 @functools.cache
@@ -58,6 +66,21 @@ def passes_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def account_end(text: str, start: int, stop: int) -> int:
+    """Where the account number at ``start`` ends if the capitals, digits and blanks up to
+    ``stop`` hold a valid one, else -1."""
+    left = ACCOUNT_SIZES.get(text[start:start + 2])
+    end = stop
+    if left:
+        end = start
+        while left and end < stop:
+            left -= text[end] != " "
+            end += 1
+        if left or end < stop and text[end] != " ":
+            return -1
+    return end if passes_iban(text[start:end]) else -1
+
+
 def find_personal_data(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of each item, in code points, ordered by start and kind.
 
@@ -100,9 +123,10 @@ def find_personal_data(text: str) -> list[tuple[int, str, int]]:
         else:
             rule = SECRET if cue == "secret" else ACCOUNT
             if last >= ends[cue] and (m := rule.match(text, last + 1)):
-                if cue == "secret" or passes_iban(m[1]):
-                    ends[cue] = m.end(1)
-                    found.append((m.start(1), cue, m.end(1)))
+                end = m.end(1) if cue == "secret" else account_end(text, *m.span(1))
+                if end >= 0:
+                    ends[cue] = end
+                    found.append((m.start(1), cue, end))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 

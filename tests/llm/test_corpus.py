@@ -122,6 +122,18 @@ def test_personal_data_spans():
     assert personal_data.find_personal_data("") == []
 
 
+def test_accounts_end_where_their_country_says():
+    # well-known sample account numbers, none of a real person
+    german, norwegian = "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    for account in (german, norwegian):
+        for behind in ("", " BIC COBADEFF", " 2024 10 EUR", ", thanks", " and so on"):
+            text = f"IBAN: {account}{behind}"
+            assert [text[a:b] for a, k, b in personal_data.find_personal_data(text)
+                    if k == "account"] == [account], text
+    for text in (f"IBAN: {german}7", "IBAN: DE89 3704 0044 0532 0130 01 BIC", "IBAN: DE89 3704 0044 05"):
+        assert "account" not in [k for _, k, _ in personal_data.find_personal_data(text)]
+
+
 def test_license_places_and_labels(spark):
     texts = ["Under the MIT License. Apache License, Version 2.0; under the mit-license", None,
              "CC BY-NC 4.0", "GNU General Public License, version 3", "permit license"]
