@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from tablekit.tables import load
 
 # A passage of PROBE bytes leaks if a document holds it with at most EDITS edits.
-# Benchmark texts are cut into probes that start every STEP bytes; shorter texts are one
-# probe, with edits in proportion.
-PROBE, STEP, EDITS = 80, 20, 4
+# A probe starts at every byte of a benchmark text; shorter texts are one probe, with edits
+# in proportion.
+PROBE, EDITS = 80, 4
 Q = 12
 # Benchmark text that one pass over the documents looks for; more takes more passes.
 PASS_BYTES = 8_000_000
@@ -38,18 +38,26 @@ def grams(text: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def align(probe: np.ndarray, text: np.ndarray) -> tuple[int, int]:
-    """Fewest edits between ``probe`` and any stretch of ``text``, and where it stops."""
-    exact = text.tobytes().find(probe.tobytes())
-    if exact >= 0:
-        return 0, exact + len(probe)
-    places = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, dtype=np.int64)
-    for i, byte in enumerate(probe, 1):
-        new = np.minimum(row + 1, i)
-        new[1:] = np.minimum(new[1:], row[:-1] + (text != byte))
-        row = np.minimum.accumulate(new - places) + places
-    return int(row.min()), int(row.argmin())
+def align(whole: np.ndarray, starts: np.ndarray, size: int, text: np.ndarray, diagonal: int
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits between each probe, the ``size`` bytes of ``whole`` from each of
+    ``starts``, and any stretch of ``text`` near the diagonal, and where each stops."""
+    first, width = diagonal - EDITS, 4 * EDITS + 2
+    low = int(starts[0]) + first
+    high = int(starts[-1]) + first + size + width
+    near = np.full(high - low, -1, dtype=np.int16)  # -1 stands for what lies outside the text
+    inside = slice(max(0, low), max(0, min(len(text), high)))
+    near[inside.start - low:inside.stop - low] = text[inside]
+    near = np.lib.stride_tricks.sliding_window_view(near, width)
+    places = np.arange(width, dtype=np.int16)
+    row = np.zeros((len(starts), width), dtype=np.int16)
+    at = starts - starts[0]
+    for i in range(size):
+        new = row + (near[at + i] != whole[starts + i, None])
+        new[:, :-1] = np.minimum(new[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(new - places, axis=1) + places
+    stops = starts + first + size + row.argmin(axis=1)
+    return row.min(axis=1), np.minimum(stops, len(text))
 
 
 class Passages:
@@ -117,19 +125,18 @@ class Passages:
                 own = np.sort(at[key == k])
                 whole = self.texts[i][1]
                 size = min(PROBE, len(whole))
-                starts = {*range(0, len(whole) - size + 1, STEP), len(whole) - size}
-                for s in sorted(starts):
-                    shared = np.searchsorted(own, s + size - Q + 1) - np.searchsorted(own, s)
-                    if shared < self.shared(size):
-                        continue
-                    first = max(0, s + diagonal - EDITS)
-                    stretch = text[first:s + diagonal + size + 3 * EDITS + 2]
-                    edits, stop = align(whole[s:s + size], stretch)
-                    if edits <= self.budget(size):
-                        stop += first
-                        span = found.setdefault(i, [stop - size, stop, edits])
-                        span[:] = (max(0, min(span[0], stop - size)), max(span[1], stop),
-                                   max(span[2], edits))
+                starts = np.arange(len(whole) - size + 1)
+                shared = np.searchsorted(own, starts + size - Q + 1) - np.searchsorted(own, starts)
+                starts = starts[shared >= self.shared(size)]
+                if not len(starts):
+                    continue
+                edits, stops = align(whole, starts, size, text, diagonal)
+                close = edits <= self.budget(size)
+                if close.any():
+                    edits, stops = edits[close], stops[close]
+                    span = found.setdefault(i, [len(text), 0, 0])
+                    span[:] = (max(0, min(span[0], int(stops.min()) - size)),
+                               max(span[1], int(stops.max())), max(span[2], int(edits.max())))
         return [(self.texts[i][0], *span) for i, span in sorted(found.items())]
 
     def search(self, column: pa.Array) -> Iterator[tuple[int, list]]:
@@ -152,10 +159,10 @@ class Passages:
 def passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The benchmark as lists of (item_id, text) of about :data:`PASS_BYTES` at most, so
     that what is sent to the executors has a bound. Long texts are cut into pieces that
-    overlap by a probe."""
+    overlap by a probe; an end that the piece before it holds is no piece of its own."""
     pieces = (benchmark.where(F.col("item_id").isNotNull() & (F.length("text") > 0))
               .select("item_id", "text", F.explode(F.sequence(
-                  F.lit(1), F.length("text"), F.lit(PIECE))).alias("at"))
+                  F.lit(1), F.greatest(F.lit(1), F.length("text") - PROBE), F.lit(PIECE))).alias("at"))
               .select("item_id", F.col("text").substr(F.col("at"), F.lit(PIECE + PROBE))
                       .alias("text")))
     size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -196,6 +196,27 @@ def test_benchmark_leaks_with_edits(spark, docs):
     assert decontaminate.without_leaks(docs, bench).count() == len(TEXTS) - 3
 
 
+def test_passages_from_anywhere_in_a_benchmark_text_leak():
+    item = prose(60, 31)[:240]
+    search = decontaminate.Passages([(1, item)])
+    size = len(item.encode())
+    for start in range(0, size - 80, 3):
+        part = item.encode()[start:start + 80]
+        for copy in (part, part[:30] + b"#" + part[31:50] + part[51:] + b"."):
+            text = prose(30, 32).encode() + copy + prose(30, 33).encode()
+            found = search.leaks(decontaminate.FOLD[np.frombuffer(text, np.uint8)])
+            assert [f[0] for f in found] == [1], start
+
+
+def test_short_ends_of_long_benchmark_texts_are_no_passages(spark):
+    item = LONG[:2 * decontaminate.PIECE + 40]
+    bench = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    rows = [(1, prose(40, 34) + item[-40:] + prose(40, 35)), (2, prose(40, 36) + item[-90:]),
+            (3, item[decontaminate.PIECE - 40:decontaminate.PIECE + 40])]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r["doc_id"] for r in decontaminate.benchmark_leaks(df, bench).collect()} == {2, 3}
+
+
 def test_lexicon_sees_through_disguise(spark):
     # made-up insult "zorblat"; half of the texts hold it
     rows = [(i, prose(30, 50 + i) + (" zorblat" if i % 2 else ""), i % 2) for i in range(120)]
