@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.tables import load
 
 # Words are runs of letters, digits and non-ASCII characters.
 WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
+GAP = r"[^0-9A-Za-z\x80-\x{10FFFF}]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Phrases that settle a license by themselves, with their labels.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2",
            "cc by nc": "cc-by-nc"}
 
-# label: keyword that must occur, then its names as a pattern over lower-case words.
+# label: keyword that all its names hold, then the names as a pattern over lower-case words.
 # Names with a version come before the same name without one.
 LICENSES = {
     "apache-2": ("apache", "apache (?:software )?(?:license )?(?:version |v)?2(?: 0)?"),
@@ -49,7 +52,7 @@ LICENSES = {
     "bsd-4": ("bsd", "(?:4|four) clause bsd(?: license)?|bsd (?:4|four) clause(?: license)?"),
     "bsd": ("bsd", "bsd license"),
     "mit": ("mit", "mit license"),
-    "mit-0": ("mit", "mit no attribution(?: license)?"),
+    "mit-0": ("attribution", "mit no attribution(?: license)?"),
     "isc": ("isc", "isc license"),
     "zlib": ("zlib", "zlib (?:libpng )?license"),
     "x11": ("x11", "x11 license"),
@@ -66,7 +69,7 @@ LICENSES = {
     "ms-rl": ("microsoft", "microsoft reciprocal license"),
     "upl-1": ("universal", "universal permissive license"),
     "ofl-1.1": ("font", "(?:sil )?open font license(?: version 1 1)?"),
-    "python-2": ("python", "python software foundation license|psf license"),
+    "python-2": ("license", "python software foundation license|psf license"),
     "php-3": ("php", "php license"),
     "ruby": ("ruby", "ruby license"),
     "openssl": ("openssl", "openssl license"),
@@ -82,9 +85,13 @@ LICENSES = {
     "cc-by-sa": ("cc by", "cc by sa(?: [234](?: [05])?)?"),
     "cc-by-nd": ("cc by", "cc by nd(?: [234](?: [05])?)?"),
     "cc-by": ("cc by", "cc by(?: [234](?: [05])?)?"),
-    "cc-by-nc-long": ("noncommercial", "creative commons attribution noncommercial"),
-    "cc-by-sa-long": ("sharealike", "creative commons attribution share ?alike"),
-    "public-domain": ("public domain", "public domain dedication"),
+    "cc-by-nc-sa-long": ("attribution",
+                         "creative commons attribution non ?commercial share ?alike"),
+    "cc-by-nc-nd-long": ("attribution",
+                         "creative commons attribution non ?commercial no ?deriv[a-z]*"),
+    "cc-by-nc-long": ("attribution", "creative commons attribution non ?commercial"),
+    "cc-by-sa-long": ("attribution", "creative commons attribution share ?alike"),
+    "public-domain": ("dedication", "public domain dedication"),
 }
 # Forms of a notice around a name, the surest first, with the trust put in each.
 FORMS = (("spdx license identifier (?:{})", 1.0),
@@ -92,10 +99,28 @@ FORMS = (("spdx license identifier (?:{})", 1.0),
           " under (?:the |a |terms of the )*(?:{})", 1.0),
          ("(?:license|terms|subject to) (?:is |of |are |the )*(?:{})", 0.8),
          ("(?:{})", 0.5))
-# A document whose lower-case text has none of these holds no notice; "cc" counts only
-# before "by".
-CUES = ("licen", "spdx", "public domain", "cc0", "bsd", "apache")
-CC_BY = r"cc[^0-9a-z\x80-\x{10FFFF}]+by"
+
+
+def cues() -> set[str]:
+    """Words of which a text holds one, in any spelling of the gaps, if any phrase or name
+    occurs: "licen" where a name can't do without it, else its keyword."""
+    out = set()
+    for keyword, names in [*((p, p) for p in PHRASES), *LICENSES.values()]:
+        more = True
+        while more:  # leave out what is optional
+            names, more = re.subn(r"\(\?:[^()]*\)\?", "", names)
+        out.add("licen" if all("licen" in name for name in names.split("|")) else keyword)
+    return out
+
+
+def has_cue(low: str) -> Column:
+    """Whether the lower-case text in column ``low`` can hold a notice."""
+    found = F.lit(False)
+    for cue in sorted(cues()):
+        first, *more = cue.split()
+        held = F.contains(low, F.lit(first))
+        found = found | (held & F.col(low).rlike(GAP.join([first, *more])) if more else held)
+    return found
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -141,13 +166,10 @@ def license_notices(docs: DataFrame) -> DataFrame:
                                F.lit(e).alias("trust")) for a, b, c, d, e in signature_rules()])
     joined = F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(
         F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0)), " "), F.lit(" "))
-    cued = F.contains("low", F.lit("cc")) & F.col("low").rlike(CC_BY)
-    for cue in CUES:
-        cued = F.contains("low", F.lit(cue)) | cued
     cued = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("low", F.lower("text"))
             .select("doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-                    F.when(cued, joined).alias("words")))
+                    F.when(has_cue("low"), joined).alias("words")))
 
     def words_in(part):
         return F.length(part) - F.length(F.replace(part, F.lit(" "), F.lit(""))) - 1

@@ -146,6 +146,43 @@ def test_license_places_and_labels(spark):
     assert got[4]["phrases"] == [] and not got[4]["notices"]
 
 
+def license_labels(spark, texts):
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = by_id(licenses.license_notices(df))
+    return [{n["label"] for n in got[i]["notices"] or ()} for i in range(len(texts))]
+
+
+def test_names_without_the_word_license_are_found(spark):
+    texts = {"Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+             "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+             "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+             "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd",
+             "MIT No Attribution": "mit-0", "a public-domain dedication": "public-domain",
+             "public\ndomain\ndedication": "public-domain", "the PSF License": "python-2",
+             "Apache\n2.0": "apache-2", "BSD-3-Clause": "bsd-3", "CC0": "cc0", "CC\nBY-ND": "cc-by-nd"}
+    assert license_labels(spark, texts) == [{label} for label in texts.values()]
+
+
+def test_every_name_holds_its_keyword_and_a_cue():
+    def spellings(pattern):  # all texts that a pattern of groups, choices and options fits
+        pattern = re.sub(r"\[([a-z0-9])[^]]*\]\*?", r"\1", pattern)
+        pattern = re.sub(r"([a-z ])\?", r"(?:\1)?", pattern)
+        done, left = set(), {pattern}
+        while left:
+            text = left.pop()
+            if group := re.search(r"\(\?:([^()]*)\)(\?)?", text):
+                for part in group[1].split("|") + [""] * bool(group[2]):
+                    left.add(text[:group.start()] + part + text[group.end():])
+            else:
+                done.add(text)
+        return done
+
+    for keyword, names in licenses.LICENSES.values():
+        for name in spellings(f"(?:{names})"):
+            assert keyword in name, name
+            assert any(cue in name for cue in licenses.cues()), name
+
+
 def test_token_counts_equal_whole_text_encoding(docs):
     from tokenizers import Tokenizer
 
