@@ -93,6 +93,38 @@ LICENSES = {
     "cc-by-sa-long": ("attribution", "creative commons attribution share ?alike"),
     "public-domain": ("dedication", "public domain dedication"),
 }
+# label: short names, which count only where a license is due: in an SPDX tag or behind a
+# licensing verb.
+LATER = "(?: only| or later)?"
+SHORT = {
+    "apache-2": "apache ?v?2(?: 0)?", "apache-1.1": "apache 1 1",
+    "agpl-3": f"agpl ?v?3(?: 0)?{LATER}", "agpl": f"agpl(?: ?v?1(?: 0)?{LATER})?",
+    "lgpl-2.1": f"lgpl ?v?2 1{LATER}", "lgpl-3": f"lgpl ?v?3(?: 0)?{LATER}",
+    "lgpl-2": f"lgpl ?v?2(?: 0)?{LATER}", "lgpl": "lgpl",
+    "gpl-3": f"gpl ?v?3(?: 0)?{LATER}", "gpl-2": f"gpl ?v?2(?: 0)?{LATER}",
+    "gpl-1": f"gpl ?v?1(?: 0)?{LATER}", "gpl": "gpl",
+    "gfdl-1.3": f"gfdl ?v?1 3{LATER}", "gfdl-1.2": f"gfdl ?v?1 2{LATER}",
+    "gfdl": f"gfdl(?: ?v?1 1{LATER})?",
+    "mpl-2": "mpl ?v?2(?: 0)?(?: no copyleft exception)?", "mpl-1.1": "mpl ?v?1 1",
+    "mpl": "mpl(?: ?v?1 0)?", "epl-2": "epl ?v?2(?: 0)?", "epl-1": "epl ?v?1(?: 0)?", "epl": "epl",
+    "cddl-1": "cddl(?: ?v?1(?: [01])?)?", "cpl-1": "cpl(?: ?v?1(?: 0)?)?",
+    "eupl-1.2": "eupl ?v?1 2", "eupl": "eupl(?: ?v?1 [01])?",
+    "bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "bsd-4": "bsd 4 clause", "bsd": "bsd",
+    "mit": "mit", "mit-0": "mit 0", "isc": "isc", "zlib": "zlib", "ncsa": "ncsa",
+    "unlicense": "unlicense", "wtfpl": "wtfpl", "artistic-2": "artistic 2 0",
+    "artistic-1": "artistic 1 0(?: perl| cl8)?", "afl-3": "afl 3 0", "osl-3": "osl 3 0",
+    "ecl-2": "ecl 2 0", "ms-pl": "ms pl", "ms-rl": "ms rl", "upl-1": "upl 1 0",
+    "ofl-1.1": "ofl 1 1(?: no rfn| rfn)?", "lppl": "lppl(?: 1 [0-3][ac]?)?",
+    "odbl-1": "odbl(?: 1 0)?", "odc-by": "odc by 1 0", "ogl-3": "ogl uk 3 0",
+    "cc0": "cc0(?: 1 0)?",
+    **{label: names for label, (keyword, names) in LICENSES.items() if keyword == "cc by"},
+}
+# Short names that mean something else outside of SPDX tags.
+TAGS = {"x11": "x11", "boost-1": "bsl 1 0", "python-2": "python 2 0(?: 1)?|psf 2 0",
+        "php-3": "php 3 0 ?1?|php 3 01", "ruby": "ruby", "openssl": "openssl",
+        "postgresql": "postgresql"}
+UNDER = ("(?:licensed|released|distributed|available|published|provided|redistributed)"
+         " under (?:the |a |terms of the )*+(?:gnu )?")
 # Forms of a notice around a name, the surest first, with the trust put in each.
 FORMS = (("spdx license identifier (?:{})", 1.0),
          ("(?:licensed|released|distributed|available|published|provided|redistributed)"
@@ -104,7 +136,7 @@ FORMS = (("spdx license identifier (?:{})", 1.0),
 def cues() -> set[str]:
     """Words of which a text holds one, in any spelling of the gaps, if any phrase or name
     occurs: "licen" where a name can't do without it, else its keyword."""
-    out = set()
+    out = {"spdx"}
     for keyword, names in [*((p, p) for p in PHRASES), *LICENSES.values()]:
         more = True
         while more:  # leave out what is optional
@@ -120,16 +152,24 @@ def has_cue(low: str) -> Column:
         first, *more = cue.split()
         held = F.contains(low, F.lit(first))
         found = found | (held & F.col(low).rlike(GAP.join([first, *more])) if more else held)
-    return found
+    under = f"{UNDER}(?:{'|'.join(SHORT.values())})".replace(" ", f"(?:{GAP})")
+    return found | (F.contains(low, F.lit("under")) & F.col(low).rlike(under))
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """(label, keyword, pattern, priority, trust); a smaller priority wins."""
     rules = []
+    for label, names in [*SHORT.items(), *TAGS.items()]:
+        # Behind the tag stands one name, or several with "or" or "and" before the last.
+        rules.append((label, "spdx", f"(?<= )(?:{names})(?= )(?<= spdx license identifier "
+                      f"(?:[0-9a-z ]{{1,60}} (?:or|and) )?(?:{names}))", len(rules), 1.0))
+    for label, names in SHORT.items():
+        rules.append((label, " under ", f"(?<= ){UNDER}(?:{names})(?= )", len(rules), 1.0))
+    first = len(rules)
     for form, (around, trust) in enumerate(FORMS):
         for i, (label, (keyword, names)) in enumerate(LICENSES.items()):
             rules.append((label.removesuffix("-long"), keyword,
-                          f"(?<= ){around.format(names)}(?= )", form * len(LICENSES) + i, trust))
+                          f"(?<= ){around.format(names)}(?= )", first + form * len(LICENSES) + i, trust))
     return rules
 
 

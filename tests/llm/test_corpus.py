@@ -163,6 +163,37 @@ def test_names_without_the_word_license_are_found(spark):
     assert license_labels(spark, texts) == [{label} for label in texts.values()]
 
 
+def test_short_names_in_tags_and_behind_verbs(spark):
+    tags = {
+        "Apache-2.0": "apache-2", "Apache-1.1": "apache-1.1", "AGPL-3.0-only": "agpl-3",
+        "AGPL-1.0-only": "agpl", "LGPL-2.1": "lgpl-2.1", "LGPL-3.0-or-later": "lgpl-3",
+        "LGPL-2.0-only": "lgpl-2", "GPL-3.0-only": "gpl-3", "GPL-2.0+": "gpl-2",
+        "GPL-1.0-or-later": "gpl-1", "GFDL-1.3-only": "gfdl-1.3", "GFDL-1.2-only": "gfdl-1.2",
+        "GFDL-1.1-only": "gfdl", "MPL-2.0": "mpl-2", "MPL-1.1": "mpl-1.1", "MPL-1.0": "mpl",
+        "EPL-2.0": "epl-2", "EPL-1.0": "epl-1", "CDDL-1.0": "cddl-1", "CPL-1.0": "cpl-1",
+        "EUPL-1.2": "eupl-1.2", "EUPL-1.1": "eupl", "BSD-2-Clause": "bsd-2",
+        "BSD-3-Clause": "bsd-3", "BSD-4-Clause": "bsd-4", "MIT": "mit", "MIT-0": "mit-0",
+        "ISC": "isc", "Zlib": "zlib", "X11": "x11", "NCSA": "ncsa", "BSL-1.0": "boost-1",
+        "Unlicense": "unlicense", "WTFPL": "wtfpl", "Artistic-2.0": "artistic-2",
+        "Artistic-1.0-Perl": "artistic-1", "AFL-3.0": "afl-3", "OSL-3.0": "osl-3",
+        "ECL-2.0": "ecl-2", "MS-PL": "ms-pl", "MS-RL": "ms-rl", "UPL-1.0": "upl-1",
+        "OFL-1.1": "ofl-1.1", "Python-2.0": "python-2", "PHP-3.01": "php-3", "Ruby": "ruby",
+        "OpenSSL": "openssl", "PostgreSQL": "postgresql", "LPPL-1.3c": "lppl", "ODbL-1.0": "odbl-1",
+        "ODC-By-1.0": "odc-by", "OGL-UK-3.0": "ogl-3", "CC0-1.0": "cc0",
+        "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+        "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-ND-4.0": "cc-by-nd",
+        "CC-BY-4.0": "cc-by"}
+    texts = {f"// SPDX-License-Identifier: {tag}\nint x;": {label} for tag, label in tags.items()}
+    texts |= {"released under GPLv3": {"gpl-3"}, "Licensed under MIT.": {"mit"},
+              "distributed under\nthe GNU LGPL v2.1": {"lgpl-2.1"}, "available under the GPL": {"gpl"},
+              "licensed under the BSD": {"bsd"}, "published under EPL": {"epl"},
+              "SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC": {"mit", "apache-2", "isc"},
+              "studied under MIT staff": set(), "we submit ruby and zlib": set()}
+    assert dict(zip(texts, license_labels(spark, texts))) == texts
+    assert set(tags.values()) | {"apache", "gpl", "lgpl", "epl", "bsd", "public-domain"} == \
+        {rule[0] for rule in licenses.signature_rules()}
+
+
 def test_every_name_holds_its_keyword_and_a_cue():
     def spellings(pattern):  # all texts that a pattern of groups, choices and options fits
         pattern = re.sub(r"\[([a-z0-9])[^]]*\]\*?", r"\1", pattern)
