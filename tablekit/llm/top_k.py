@@ -113,15 +113,15 @@ def top_k_by_product(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 64) -> DataFrame:
-    """Vectors with every component x as floor(scale * x). Vectors that are NULL or empty,
-    or hold a NULL or non-finite component, are left out."""
+def whole_vectors(embeddings: DataFrame, scale: int = 64, *others: str) -> DataFrame:
+    """``vec_id``, ``vector`` with every component x as floor(scale * x), and ``others``.
+    Vectors that are NULL or empty, or hold a NULL or non-finite component, are left out."""
     x = F.col("embedding")
     usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v)
                       & (F.abs(v.cast("double")) < float("inf")))
     return (embeddings.where(F.col("vec_id").isNotNull() & (F.size(x) > 0) & usable)
             .select("vec_id", F.transform(x, lambda v: F.floor(v.cast("double") * scale))
-                    .alias("vector")))
+                    .alias("vector"), *others))
 
 
 def run_nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
