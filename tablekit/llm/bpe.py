@@ -11,13 +11,14 @@ import os
 import re
 import struct
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.texts import Remembered, portions, stretches
 from tablekit.tables import load
 
 # White space as Unicode defines it; Python's own class holds four separators more.
@@ -26,12 +27,10 @@ SPACES = r"\t-\r \x85\xa0  -     　"
 WITH_BLANKS = re.compile(rf" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 WITHOUT_BLANKS = re.compile(rf"[^{SPACES}]+")
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Where a long text can be cut: no token spans the place before this blank.
-SEAM = re.compile(r"(?<=\S) (?=\S)")
-# Characters, symbols and ids handled at once.
+# Characters, ids and symbols handled at once.
 BLOCK, STEP = 1 << 20, 1024
-# Bytes of words whose tokens a worker remembers, and the longest word among them.
-REMEMBERED, LONGEST = 100_000_000, 64
+# Bytes of texts whose results leave a worker at once, and of words whose ids it remembers.
+PORTION, REMEMBERED = 1 << 22, 80_000_000
 
 
 def byte_alphabet() -> list[str]:
@@ -124,25 +123,6 @@ def lower(text: str) -> str:
     return text.replace("Σ", "σ").lower()
 
 
-class Remembered(dict):
-    """What ``make`` returns for each text asked for. It remembers the results of short
-    texts up to a number of bytes, and then starts anew."""
-
-    def __init__(self, make: Callable[[str], bytes]):
-        super().__init__()
-        self.make, self.held = make, 0
-
-    def __missing__(self, text: str) -> bytes:
-        result = self.make(text)
-        if len(text) <= LONGEST:
-            self.held += 200 + 4 * len(text) + len(result)
-            if self.held > REMEMBERED:
-                self.clear()
-                self.held = 0
-            self[text] = result
-        return result
-
-
 class Tokenizer:
     """Encoder and decoder of one tokenizer file."""
 
@@ -178,8 +158,8 @@ class Tokenizer:
         byte = {c: b for b, c in enumerate(byte_alphabet())}
         self.text = {i: t if self.joined else bytes(byte[c] for c in t)
                      if all(c in byte for c in t) else t.encode() for t, i in tokens.items()}
-        self.word_ids = Remembered(self.encode_word)
-        self.piece_ids = Remembered(self.encode_piece)
+        self.word_ids = Remembered(self.encode_word, REMEMBERED)
+        self.piece_ids = Remembered(self.encode_piece, REMEMBERED)
 
     def encode_word(self, word: str) -> bytes:
         ids = [*self.transducer.encode(word.encode())]
@@ -197,12 +177,8 @@ class Tokenizer:
             if i % 2:
                 out.append(self.special[part])
                 continue
-            start = 0
-            while start < len(part):
-                seam = SEAM.search(part, start + BLOCK)
-                stop = seam.start() if seam else len(part)
-                out.append(b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(part[start:stop]))))
-                start = stop
+            for stretch in stretches(part, BLOCK):
+                out.append(b"".join(map(self.piece_ids.__getitem__, self.pieces.findall(stretch))))
         return b"".join(out)
 
     def decode(self, packed: bytes) -> str:
@@ -236,8 +212,9 @@ def encode(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = tokenizer_at(tokenizer)
-        for texts in batches:
-            yield pa.array([model.encode(t.as_py() or "") for t in texts], pa.binary())
+        for batch in batches:
+            for texts in portions(batch, PORTION):
+                yield pa.array([model.encode(t.as_py() or "") for t in texts], pa.binary())
 
     return ids(text)
 
@@ -247,9 +224,10 @@ def decode(ids: Column, tokenizer: str) -> Column:
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = tokenizer_at(tokenizer)
-        for rows in batches:
-            yield pa.array([None if r is None else model.decode(r) for r in rows.to_pylist()],
-                           pa.string())
+        for batch in batches:
+            for rows in portions(batch, PORTION):
+                yield pa.array([None if r is None else model.decode(r) for r in rows.to_pylist()],
+                               pa.string())
 
     return text(ids)
 
