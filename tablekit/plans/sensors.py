@@ -36,16 +36,17 @@ def decode_records(records: DataFrame, topic: str | None = None) -> DataFrame:
                       F.col("value").cast("string").alias("value"))
 
 
-def decode_sensor_payloads(records: DataFrame) -> DataFrame:
-    """Typed readings of the sensor topic, one per record (re-deliveries included).
+def decode_sensor_payloads(records: DataFrame, *others: str) -> DataFrame:
+    """Typed readings of the sensor topic, one per record (re-deliveries included), with
+    ``others`` of the record's columns.
 
     event_time is read as UTC from 'yyyy-MM-dd HH:mm:ss' or ISO '...T...Z'; a quoted
     or missing temperature is NULL; a value that is not a JSON object gives NULLs.
     """
     payload = decode_json("value", SENSOR_PAYLOAD)
     return (records.where(F.col("topic") == SENSOR_TOPIC)
-            .select("partition", "offset", "ts", payload.alias("p"))
-            .select("partition", "offset", "ts", F.col("p.sensor_id").alias("sensor_id"),
+            .select("partition", "offset", "ts", *others, payload.alias("p"))
+            .select("partition", "offset", "ts", *others, F.col("p.sensor_id").alias("sensor_id"),
                     parse_utc_time(F.col("p.event_time")).alias("event_time"),
                     F.col("p.temperature").alias("temperature")))
 
@@ -146,56 +147,58 @@ def state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def _run(spark: SparkSession, folder: str, build, mode: str, keys=(), name: str = "stream"):
+def run_stream(spark: SparkSession, folder: str, build, mode: str, keys=(), name: str = "stream",
+               large_state: bool = False) -> DataFrame:
+    """Final table of ``build`` over the stored records read as a stream."""
     result = build(_records_stream(spark, folder))
     return run_to_table(result, scratch_path(spark, f"{name}-out"),
                         scratch_path(spark, f"{name}-checkpoint"), mode, keys,
-                        state_partitions=state_partitions(spark))
+                        state_partitions=state_partitions(spark), large_state=large_state)
 
 
 def run_decode_sensor_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, decode_sensor_payloads, "append", name="decode")
+    return run_stream(spark, folder, decode_sensor_payloads, "append", name="decode")
 
 
 def run_hot_readings_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor readings above 25.0 degrees, passed through as they arrive."""
-    return _run(spark, folder, hot_readings, "append", name="hot")
+    return run_stream(spark, folder, hot_readings, "append", name="hot")
 
 
 def run_sensor_tumbling_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, sensor_tumbling_stats, "update",
+    return run_stream(spark, folder, sensor_tumbling_stats, "update",
                 ["window_start", "window_end", "sensor_id"], "tumbling")
 
 
 def run_sensor_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, sensor_sliding_stats, "complete", name="sliding")
+    return run_stream(spark, folder, sensor_sliding_stats, "complete", name="sliding")
 
 
 def run_sensor_sliding_count_mean_10m(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, sensor_sliding_count_mean_10m, "complete", name="sliding10")
+    return run_stream(spark, folder, sensor_sliding_count_mean_10m, "complete", name="sliding10")
 
 
 def run_sensor_sliding_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, sensor_sliding_by_value, "update",
+    return run_stream(spark, folder, sensor_sliding_by_value, "update",
                 ["window_start", "window_end", "temperature"], "byvalue")
 
 
 def run_sensor_running_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, sensor_running_count, "complete", name="running")
+    return run_stream(spark, folder, sensor_running_count, "complete", name="running")
 
 
 def run_windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, windowed_word_count, "update",
+    return run_stream(spark, folder, windowed_word_count, "update",
                 ["window_start", "window_end", "word"], "wordwin")
 
 
 def run_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, running_word_count, "complete", name="words")
+    return run_stream(spark, folder, running_word_count, "complete", name="words")
 
 
 def run_topic_consume_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded records of the sensor topic as a subscription delivers them."""
-    return _run(spark, folder, lambda r: decode_records(r, SENSOR_TOPIC), "append",
+    return run_stream(spark, folder, lambda r: decode_records(r, SENSOR_TOPIC), "append",
                 name="consume")
 
 

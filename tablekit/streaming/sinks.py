@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_stream(df: DataFrame, sink: str = "console", mode: str = "append",
                  trigger: str | None = None, checkpoint: str | None = None,
@@ -49,33 +51,39 @@ def _batch_writer(target: str):
     return write
 
 
-def start_with_state_partitions(writer, spark, state_partitions: int | None) -> StreamingQuery:
-    """Start a query whose stateful operators get ``state_partitions`` partitions.
+def start_with_state(writer, spark, state_partitions: int | None = None,
+                     large_state: bool = False) -> StreamingQuery:
+    """Start a query whose stateful operators get ``state_partitions`` partitions. With
+    ``large_state``, state lives in RocksDB on the executors' disks instead of in memory.
 
-    A stream fixes its state partitioning when it first starts (it is kept in the
-    checkpoint), so the shuffle setting is applied only around ``start()`` and then
-    restored; batch jobs of the session keep their own setting.
+    A stream fixes both when it first starts (they are kept in the checkpoint), so the
+    settings are applied only around ``start()`` and then restored; other jobs of the
+    session keep their own.
     """
-    if state_partitions is None:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    wanted = {}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if large_state:
+        wanted["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB
+    before = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(key, previous)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def start_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "update",
-                   available_now: bool = True,
-                   state_partitions: int | None = None) -> StreamingQuery:
+                   available_now: bool = True, state_partitions: int | None = None,
+                   large_state: bool = False) -> StreamingQuery:
     """Start a streaming query that lands every micro-batch under
     ``target/batch_id=N`` (a replayed batch overwrites its own folder)."""
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
               .foreachBatch(_batch_writer(target)))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return start_with_state_partitions(writer, df.sparkSession, state_partitions)
+    return start_with_state(writer, df.sparkSession, state_partitions, large_state)
 
 
 def final_table(df: DataFrame, target: str, mode: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -106,11 +114,12 @@ def final_table(df: DataFrame, target: str, mode: str, keys: Sequence[str] = ())
 
 def run_to_table(df: DataFrame, target: str, checkpoint: str, mode: str = "update",
                  keys: Sequence[str] = (), available_now: bool = True,
-                 state_partitions: int | None = None) -> DataFrame:
+                 state_partitions: int | None = None, large_state: bool = False) -> DataFrame:
     """Run a streaming query over all available input and return its final table
     (see :func:`final_table`). ``state_partitions`` sizes the state of a stateful
     query (default: the session's shuffle setting)."""
-    await_stream(start_to_table(df, target, checkpoint, mode, available_now, state_partitions))
+    await_stream(start_to_table(df, target, checkpoint, mode, available_now, state_partitions,
+                                large_state))
     return final_table(df, target, mode, keys)
 
 
