@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.functions.text import (IPV4, NON_WHITESPACE, WHITESPACE, WHITESPACE_CHARS,
                                      all_ipv4, first_token, leading_ipv4)
 from tablekit.operators.cleaning import drop_blank_lines
+from tablekit.session import scratch_path
 from tablekit.tables import load
 
 CLIENT_RULES = ("first_token", "numeric", "leading_ipv4")
@@ -51,6 +52,63 @@ def ipv4_occurrences(lines: DataFrame, col: str = "line") -> DataFrame:
             .groupBy("ip").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
+# client, identity, user, [time], "request", status, size, and then anything.
+REQUEST = (rf"^{WHITESPACE}*({NON_WHITESPACE}+) {NON_WHITESPACE}+ {NON_WHITESPACE}+ "
+           r"\[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}"
+           r":[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "
+           r'"[^"]*" ([0-9]{3}) ([0-9]+|-)')
+
+
+def parse_requests(lines: DataFrame, col: str = "line") -> DataFrame:
+    """``client``, ``at``, ``status`` and ``size`` (0 for '-') of each line that isn't blank.
+    A line that can't be read, or whose time doesn't exist, has NULL there and stands as it
+    is in ``unreadable``, which is NULL for all others.
+    """
+    # One match per line: it is replaced by its four parts, which hold no other blanks.
+    parts = F.split(F.regexp_replace(col, REQUEST + r"(?: [\s\S]*)?\z", "$1 $2 $3 $4"), " ")
+    at = F.try_to_timestamp(F.concat_ws(" ", F.get("parts", F.lit(1)), F.get("parts", F.lit(2))),
+                            F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    split = drop_blank_lines(lines, col).select(
+        F.col(col).alias("unreadable"), F.when(F.col(col).rlike(REQUEST + r"(?: |\z)"), parts).alias("parts"))
+    timed = split.withColumn("at", at)
+    readable = F.col("at").isNotNull()
+    return timed.select(
+        F.when(readable, F.get("parts", F.lit(0))).alias("client"), "at",
+        F.when(readable, F.get("parts", F.lit(3)).cast("int")).alias("status"),
+        F.when(readable, F.coalesce(F.get("parts", F.lit(4)).try_cast("bigint"), F.lit(0))).alias("size"),
+        F.when(~readable, F.col("unreadable")).alias("unreadable"))
+
+
+def hourly_traffic(requests: DataFrame) -> DataFrame:
+    """Requests, distinct clients, errors (status 400 or above) and bytes per UTC hour.
+
+    Clients are counted exactly: an hour's requests are first brought down to one row per
+    client, spread over all tasks, however busy the hour or the client.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("at") / 3600) * 3600)
+    return requests.groupBy(hour.alias("hour")).agg(
+        F.count("*").alias("requests"), F.count_distinct("client").alias("clients"),
+        F.count_if(F.col("status") >= 400).alias("errors"), F.sum("size").alias("bytes"))
+
+
+def hourly_traffic_report(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """The hourly traffic of a raw log and the quarantine: the lines that can't be read.
+
+    Lines are parsed once, into ``target``, where readable requests and unreadable lines
+    have folders of their own.
+    """
+    parsed = parse_requests(lines).withColumn("quarantine", F.col("unreadable").isNotNull())
+    parsed.write.partitionBy("quarantine").parquet(target)
+    kept = lines.sparkSession.read.schema(parsed.schema).parquet(target)
+    return (hourly_traffic(kept.where("NOT quarantine")),
+            kept.where("quarantine").select(F.col("unreadable").alias("line")))
+
+
+def run_hourly_traffic_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, clients, errors and bytes per hour; unreadable lines are set aside."""
+    return hourly_traffic_report(load(spark, folder, "access_log"), scratch_path(spark, "traffic"))[0]
+
+
 def run_requests_per_client(spark: SparkSession, folder: str) -> DataFrame:
     return requests_per_client(load(spark, folder, "access_log"))
 
@@ -105,3 +163,15 @@ GROUP BY ip
 DROP_BLANK_LOG_LINES_SQL = f"""
 SELECT line FROM access_log WHERE regexp_matches(line, '[^{WHITESPACE_CHARS}]')
 """
+
+_REQUEST = "'" + REQUEST.replace("'", "''") + "( |$)'"
+HOURLY_TRAFFIC_SQL = f"""
+WITH parts AS (
+  SELECT regexp_extract(line, {_REQUEST}, 1) AS client, regexp_extract(line, {_REQUEST}, 3) AS status,
+         try_strptime(regexp_extract(line, {_REQUEST}, 2), '%d/%b/%Y:%H:%M:%S %z') AS moment,
+         TRY_CAST(regexp_extract(line, {_REQUEST}, 4) AS BIGINT) AS size
+  FROM access_log WHERE regexp_matches(line, {_REQUEST}))
+SELECT time_bucket(INTERVAL 1 HOUR, moment AT TIME ZONE 'UTC'), COUNT(*), COUNT(DISTINCT client),
+       COUNT(*) FILTER (WHERE CAST(status AS INTEGER) >= 400), COALESCE(SUM(size), 0)
+FROM parts WHERE moment IS NOT NULL GROUP BY 1
+"""

@@ -124,3 +124,23 @@ def test_count_route_edges_for_a_named_airline(spark, request, folder):
     assert got == [(name, want[0][0])]
     assert [tuple(r) for r in FL.count_route_edges(flights, "No Such Airline").collect()] == [
         ("No Such Airline", 0)]
+
+
+def test_subtotals_tell_missing_countries_from_totals(spark):
+    rows = [("A", None, "X", 1), ("A", None, "X", None), ("A", "Y", "X", -1), ("B", None, None, None)]
+    df = spark.createDataFrame(rows, "airline string, origin_country string, destination_country string, passengers int")
+    got = {tuple(r)[:6]: tuple(r)[6:] for r in FL.passenger_subtotals(df).collect()}
+    assert got[False, False, False, None, None, None] == (4, 0)
+    assert got[False, True, False, None, None, None] == (3, 1)
+    assert got[False, True, False, None, "Y", None] == (1, -1)
+    assert got[True, False, False, "B", None, None] == (1, None)
+    assert got[True, True, True, "A", None, "X"] == (2, 1)
+    assert got[False, False, True, None, None, None] == (1, None)
+    # each of the eight groupings counts every flight once
+    assert sum(v[0] for v in got.values()) == 4 * 8
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_subtotals_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_same_rows(FL.run_passenger_subtotals(spark, path), path, FL.PASSENGER_SUBTOTALS_SQL)
