@@ -17,11 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.plans import (catalog, embeddings, flights, heart, logs, movies, ratings, rentals,
-                            sensors, text)
+from tablekit.plans import (catalog, deliveries, embeddings, fleet, flights, heart, logs, movies,
+                            ratings, rentals, sensors, specimens, text)
 from tablekit.session import build_session
 
-PLAN_MODULES = (rentals, flights, logs, text, movies, catalog, sensors, heart, embeddings, ratings)
+PLAN_MODULES = (rentals, fleet, flights, logs, text, movies, catalog, sensors, deliveries, heart,
+                specimens, embeddings, ratings)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -272,24 +272,30 @@ def risk_model(df: DataFrame, features: Sequence[str], label: str, test: Column,
 
 def classify_categories(df: DataFrame, features: Sequence[str], label: str,
                         algorithm: str = "tree", test_share: float = 0.2, seed: int = 42,
-                        key: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Categorical-label workflow: index the label, assemble numeric features, split
-    80/20 (by a hash of ``key`` when given, else seeded at random), fit a depth-5 tree
-    or a one-vs-rest linear SVM, and evaluate on the held-out rows.
-
-    Returns (predictions with ``label`` and ``prediction`` indices, metrics row).
+                        key: str | None = None, test: Column | None = None
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Classify rows into the categories that the text column ``label`` names.
+
+    Rows with a NULL label or feature take no part. The held-out rows are those of the rule
+    ``test`` when given, else ``test_share`` of all, by a hash of ``key`` or seeded at
+    random. A depth-5 tree (``tree``) or one linear SVM per category (``svm``) learns from
+    the others. Returns the held-out rows with ``prediction``, a category seen in training,
+    and their metrics in one row.
     """
-    indexed = index_labels(df.dropna(subset=[*features, label]), label, "label_index")
-    data = assemble_features(indexed, features).withColumnRenamed("label_index", "label_idx")
-    if key is not None:
-        train, test = hashed_split(data, key, test_share, seed)
+    rows = df.dropna(subset=[*features, label])
+    if test is not None:
+        train, held_out = keyed_split(rows, test)
     else:
-        train, test = random_split(data, [1 - test_share, test_share], seed)
+        train, held_out = train_test_split(rows, (1 - test_share, test_share), seed, key)
+    indexer = StringIndexer(inputCol=label, outputCol="label_number", stringOrderType="frequencyDesc").fit(train)
+    train = assemble_features(indexer.transform(train), features)
     if algorithm == "tree":
-        model = fit_tree(train, label="label_idx")
+        model = fit_tree(train, label="label_number")
     elif algorithm == "svm":
-        model = fit_svm_multiclass(train, label="label_idx")
+        model = fit_svm_multiclass(train, label="label_number")
     else:
         raise ValueError(f"unknown algorithm {algorithm!r}; expected 'tree' or 'svm'")
-    pred = model.transform(test).select(F.col("label_idx").alias("label"), "prediction")
-    return pred, classification_metrics(pred)
+    names = F.array(*[F.lit(name) for name in indexer.labels])
+    predicted = model.transform(assemble_features(held_out, features)).withColumn(
+        "prediction", F.get(names, F.col("prediction").cast("int"))).select(*df.columns, "prediction")
+    return predicted, classification_metrics(predicted, label)

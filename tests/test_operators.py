@@ -181,6 +181,7 @@ def test_classify_categories_on_separable_made_up_flowers(spark):
     df = spark.createDataFrame(data, "x double, y double, species string, id int")
     pred, metrics = ml.classify_categories(df, ["x", "y"], "species", "tree", key="id")
     assert metrics.first().accuracy > 0.9
+    assert {r.prediction for r in pred.collect()} == {"a", "b", "c"}
     pred, metrics = ml.classify_categories(df, ["x", "y"], "species", "svm", key="id")
     assert metrics.first().accuracy > 0.5
 
