@@ -55,15 +55,24 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
     return total
 
 
-def parity_marks(shingles: np.ndarray) -> np.ndarray:
-    """Bits that tell whether an odd number of the set's shingles fall on each of them."""
-    bits = np.bincount((shingles % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS)
-    return np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
+def parity_bits(shingles: np.ndarray, size: int) -> np.ndarray:
+    """``size`` bits, a power of two, that tell whether an odd number of the set's shingles
+    fall on each of them. The halves of a longer one make up the next shorter one."""
+    bits = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((bits & 1).astype(np.uint8))
+
+
+def bits_apart(x: np.ndarray, y: np.ndarray) -> int:
+    """Bits in which two sets' parities differ, at the length of the shorter one."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[:len(x) // 2] ^ x[len(x) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
 
 
 def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: ``n_shingles``, ``digest`` of the set, its parity ``marks``,
-    ``shared`` and ``prefix``.
+    """One row per document: ``n_shingles``, ``digest`` of the set, its parity ``marks`` and,
+    as long as the set, its ``parity``, ``shared`` and ``prefix``.
 
     Shingles are ordered from rare to frequent. Two sets that are similar enough share
     ``shared`` shingles at least (the smaller of both numbers) within their prefixes. It
@@ -78,7 +87,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, marks, shared, tokens = [], [], [], [], []
+            sizes, digests, marks, parity, shared, tokens = [], [], [], [], [], []
             for own in shingle_sets(batch["text"], width):
                 n = len(own)
                 rank = order[own >> np.uint64(44)]
@@ -88,18 +97,20 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
                            max(1, n - base + 1))
                 sizes.append(n)
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
-                marks.append(parity_marks(own))
+                marks.append(parity_bits(own, 64 * MARKS).view(np.int64))
+                parity.append(parity_bits(own, 64 * MARKS << max(0, (n // (64 * MARKS)).bit_length()))
+                              .tobytes())
                 shared.append(need)
                 tokens.append(own[by_rank[:base + need - 1]].view(np.int64) if n else [])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(marks, pa.list_(pa.int64())), pa.array(shared, pa.int32()),
+                 pa.array(marks, pa.list_(pa.int64())), pa.array(parity, pa.binary()), pa.array(shared, pa.int32()),
                  pa.array(tokens, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "marks", "shared", "prefix"])
+                ["doc_id", "n_shingles", "digest", "marks", "parity", "shared", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {ids}, n_shingles bigint, digest binary, marks array<bigint>, shared int,"
-                  " prefix array<bigint>")
+        describe, f"doc_id {ids}, n_shingles bigint, digest binary, marks array<bigint>, parity binary,"
+                  " shared int, prefix array<bigint>")
 
 
 def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -129,6 +140,26 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return own.withColumn("slot", slot("doc_id")).mapInArrow(keep, own.schema)
 
 
+def alike_by_parity(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose whole parities leave room for the similarity.
+
+    A parity takes a bit or two for each shingle, so it costs little to fetch, and tells
+    long texts apart for which the marks are too short.
+    """
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch["x_size"].to_numpy() + batch["y_size"].to_numpy()
+            common = -(-percent * total // (100 + percent))
+            apart = [bits_apart(*(np.frombuffer(p, np.uint8) for p in both))
+                     for both in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
+            keep = np.array(apart, dtype=np.int64) + 2 * common <= total
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    x = described.select(F.col("doc_id").alias("a"), F.col("parity").alias("x"), F.col("n_shingles").alias("x_size"))
+    return (pairs.join(x, "a").join(x.toDF("b", "y", "y_size"), "b")
+            .select("a", "b", "x", "y", "x_size", "y_size").mapInArrow(close, pairs.select("a", "b").schema))
+
+
 def verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are similar enough, by their whole shingle sets."""
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +195,12 @@ def needed(x: str, y: str, percent: int):
                       common_shingles(x, y, percent) - behind)
 
 
+def alike_in_size(x: str, y: str, percent: int):
+    """Whether the smaller set is large enough to be similar to the larger one."""
+    sizes = [F.col(f"{c}.n_shingles") for c in (x, y)]
+    return 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+
+
 def not_marked_apart(x: str, y: str, percent: int):
     """Whether the parity marks ``x_marks`` and ``y_marks`` leave room for the similarity.
 
@@ -188,8 +225,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     one partner each, the first document of a list they share most with, which joins
     groups of near copies of any size by as many links as they have members. Only
     documents of different components are then paired in full: every pair that shares
-    enough of its prefixes, and whose parity marks don't prove it too different, is
-    verified on the whole sets, so no link is lost.
+    enough of its prefixes, and whose parities don't prove it too different, is verified on
+    the whole sets, so no link is lost.
     """
     described = stored(prefixes(docs, width, percent), "prefixes")
     sets = described.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -207,15 +244,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     x_marks = firsts.select(F.col("doc_id").alias("x_id"), F.col("marks").alias("x_marks"))
     first_marks = x_marks.toDF("first_id", "first_marks")
     # Most of a group's lists start with its first document, but not all.
-    partner = (common.where("first.doc_id < x.doc_id").groupBy("first", "x")
+    partner = (common.where("first.doc_id < x.doc_id").where(alike_in_size("first", "x", percent))
+               .groupBy("first", "x")
                .agg(F.count("*").alias("n")).where(F.col("n") >= needed("first", "x", percent))
                .join(x_marks, F.col("x.doc_id") == F.col("x_id"))
                .join(first_marks, F.col("first.doc_id") == F.col("first_id"))
                .where(not_marked_apart("first", "x", percent))
                .groupBy(F.col("x.doc_id").alias("b"))
                .agg(F.max_by("first.doc_id", F.struct("n", "first.doc_id")).alias("a")))
-    links = stored(verified(stored(partner.select("a", "b"), "partners"), docs, width, percent),
-                   "links")
+    partner = alike_by_parity(partner.select("a", "b"), described, percent)
+    links = stored(verified(stored(partner, "partners"), docs, width, percent), "links")
     groups = stored(connected_components(links), "groups")
     member = common.join(groups, F.col("x.doc_id") == F.col("node"), "left").select(
         "token", "x", "at", F.coalesce("component", "x.doc_id").alias("part"))
@@ -231,12 +269,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     left = F.least(F.col("x.n_shingles") - F.col("at"), F.col("y.n_shingles") - F.col("y_at"))
     pairs = (member.join(other, "token").where(
         (F.col("part") < F.col("other"))
-        & (100 * F.col("x.n_shingles") >= percent * F.col("y.n_shingles"))
-        & (100 * F.col("y.n_shingles") >= percent * F.col("x.n_shingles"))
+        & alike_in_size("x", "y", percent)
         & (left + shared > common_shingles("x", "y", percent))
         & not_marked_apart("x", "y", percent))
         .groupBy("x", "y").agg(F.count("*").alias("n")).where(F.col("n") >= shared)
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")))
+    pairs = alike_by_parity(pairs, described, percent)
     more = verified(stored(pairs, "pairs"), docs, width, percent)
     groups = connected_components(links.union(more))
     named = firsts.join(groups, F.col("doc_id") == F.col("node"), "left").select(
