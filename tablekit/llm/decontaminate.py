@@ -14,7 +14,8 @@ from tablekit.tables import load
 
 # A passage of PROBE bytes leaks if a document holds it with at most EDITS edits.
 # A probe starts at every byte of a benchmark text; shorter texts are one probe, with edits
-# in proportion.
+# in proportion, and without any under two q-grams. Texts shorter than a q-gram say too
+# little to be searched for: see unsearched_items.
 PROBE, EDITS = 80, 4
 Q = 12
 # Benchmark text that one pass over the documents looks for; more takes more passes.
@@ -65,7 +66,7 @@ class Passages:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.texts = [(i, FOLD[np.frombuffer(t.encode(), np.uint8)]) for i, t in items]
-        self.texts = [(i, t) for i, t in self.texts if len(t) >= 2 * Q]
+        self.texts = [(i, t) for i, t in self.texts if len(t) >= Q]
         found = [grams(t) for _, t in self.texts]
         gram = np.concatenate(found) if found else np.empty(0, "<u8")
         order = np.argsort(gram, kind="stable")
@@ -81,7 +82,7 @@ class Passages:
 
     @staticmethod
     def budget(length: int) -> int:
-        return min(EDITS, length * EDITS // PROBE)
+        return min(EDITS, length * EDITS // PROBE) if length >= 2 * Q else 0
 
     def shared(self, length: int) -> int:
         return length - Q + 1 - Q * self.budget(length)
@@ -172,11 +173,18 @@ def passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
         yield [(r["item_id"], r["text"]) for r in part.collect()]
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark rows that no search looks for, as they have no id or under Q bytes."""
+    return benchmark.where(F.col("item_id").isNull() | (F.coalesce(F.octet_length("text"), F.lit(0)) < Q))
+
+
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, start, stop, edits) of every benchmark text of which a document
-    holds a passage; places in bytes. Letter case and kinds of white space don't matter.
+    """(doc_id, item_id, start, stop, edits) of every benchmark item of which a document
+    holds a passage: the stretch from the first to the last passage found, in bytes, and
+    the most edits in one. Letter case and kinds of white space don't matter.
 
-    Documents without text and benchmark texts under 24 bytes give no rows.
+    Each document and item give one row at most, however long the item is and however often
+    either is repeated. Documents without text give none.
     """
     ids = docs.schema["doc_id"].dataType.simpleString()
     out = None
@@ -195,8 +203,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found = docs.select("doc_id", "text").mapInArrow(
             search, f"doc_id {ids}, item_id bigint, start bigint, stop bigint, edits bigint")
         out = found if out is None else out.union(found)
-    return out if out is not None else docs.sparkSession.createDataFrame(
-        [], f"doc_id {ids}, item_id bigint, start bigint, stop bigint, edits bigint")
+    if out is None:
+        return docs.sparkSession.createDataFrame(
+            [], f"doc_id {ids}, item_id bigint, start bigint, stop bigint, edits bigint")
+    return out.groupBy("doc_id", "item_id").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.max("edits").alias("edits"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

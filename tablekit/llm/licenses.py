@@ -186,7 +186,7 @@ flatten(transform(filter(rules, r -> contains(words, r.keyword)), r -> aggregate
   a -> a.places)))
 """
 # A place inside another one gives way if its rule ranks lower, or to a longer place of
-# the same rank. Places of one label never suppress a different place of that label.
+# the same rank, whatever their labels.
 KEPT = """
 filter(places, p -> NOT exists(places, o -> o.start <= p.start AND o.stop >= p.stop AND (
   o.stop - o.start > p.stop - p.start OR o.priority < p.priority)))

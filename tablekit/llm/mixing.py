@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.scratch import running_totals, stored
@@ -14,7 +14,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 3
 
 
-def word_count(text: str = "text"):
+def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
@@ -83,13 +83,15 @@ def mix_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
         F.max("epochs").alias("mix_epochs"),
         F.max(F.when(F.col("taken") > F.col("epochs") * F.col("size"), F.col("mix_key")))
         .alias("mix_last")).withColumnRenamed("source", "mix_source"), "cuts")
-    times = F.when(word_count() == 0, 1).otherwise(
-        F.col("mix_epochs") + F.coalesce(
-            (F.xxhash64(F.lit(seed), "doc_id") <= F.col("mix_last")).cast("int"), F.lit(0)))
-    return (docs.join(cuts, F.col("source").eqNullSafe(F.col("mix_source")))
+    # The documents are packed, so their columns may have any names.
+    packed = docs.select(F.struct("*").alias("doc"))
+    words = word_count("doc.text")
+    last = (F.xxhash64(F.lit(seed), "doc.doc_id") <= F.col("mix_last")).cast("int")
+    times = F.when(words == 0, 1).otherwise(F.col("mix_epochs") + F.coalesce(last, F.lit(0)))
+    return (packed.join(cuts, F.col("doc.source").eqNullSafe(F.col("mix_source")))
             .withColumn("mix_times", times.cast("int")).where("mix_times > 0")
             .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
-            .select(*[docs[c] for c in docs.columns]))
+            .select("doc.*"))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # An address that carries a user name, such as scheme://name:word@host.
 LOGIN_URL = re.compile(r"://[^\s/@:]+(:[^\s/@]*)?@[A-Za-z0-9.-]+[^\s\"'<>]*")
-SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]{0,19}\Z")
+SCHEME = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+.-")
 SECRET = re.compile(r"[\x20]?[:=][\x20]?[\"']?([A-Za-z0-9+/_.-]{12,})")
 ACCOUNT = re.compile(r"[\x20:#]{1,3}([A-Z]{2}[0-9]{2}(?:[\x20]?[A-Z0-9]){11,30})")
 SECRET_CUES = ("token", "secret", "password", "api_key", "apikey")
@@ -116,10 +116,14 @@ def find_personal_data(text: str) -> list[tuple[int, str, int]]:
                     found.append((last, "phone", m.end()))
         elif cue == "url":
             colon = last - 2
-            scheme = SCHEME.search(text[max(0, colon - 20):colon])
-            if scheme and colon >= ends["url"] and (m := LOGIN_URL.match(text, colon)):
+            start = colon
+            while start > ends["url"] and text[start - 1] in SCHEME:
+                start -= 1
+            while start < colon and not text[start].isalpha():
+                start += 1  # a scheme starts with a letter
+            if start < colon and colon >= ends["url"] and (m := LOGIN_URL.match(text, colon)):
                 ends["url"] = m.end()
-                found.append((colon - len(scheme[0]), "url", m.end()))
+                found.append((start, "url", m.end()))
         else:
             rule = SECRET if cue == "secret" else ACCOUNT
             if last >= ends[cue] and (m := rule.match(text, last + 1)):

@@ -246,9 +246,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
     runs = stored(settled(corpus_runs(docs)), "runs")
     open_runs = runs.where("NOT covered")
-    # One row for more than GROUP runs, so this table is small enough to broadcast.
-    frequent = F.broadcast(stored(open_runs.groupBy("gram").count().where(
-        F.col("count") > GROUP).select("gram"), "frequent"))
+    frequent = stored(open_runs.groupBy("gram").count().where(F.col("count") > GROUP).select("gram"),
+                      "frequent")
     single = settled(single_strings(run_pieces(
         open_runs.join(frequent, "gram", "left_semi"), docs)))
     known = runs.union(single).where("covered").select("doc_id", "start", (

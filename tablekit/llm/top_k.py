@@ -15,7 +15,7 @@ from tablekit.tables import load
 ITEM_BLOCK = 4096
 QUERY_BLOCK = 1024
 # Entries read from both ends of every list before the first test of the bound.
-FIRST_DEPTH = 256
+FIRST_DEPTH = 8
 
 
 def block_top_k(queries: np.ndarray, query_ids: np.ndarray, items: np.ndarray,
