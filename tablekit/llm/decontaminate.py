@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.llm.texts import portions
 from tablekit.tables import load
 
 # A passage of PROBE bytes leaks if a document holds it with at most EDITS edits.
@@ -21,6 +22,8 @@ Q = 12
 # Benchmark text that one pass over the documents looks for; more takes more passes.
 PASS_BYTES = 8_000_000
 PIECE = 4000
+# Bytes of documents searched at once.
+PORTION = 1 << 22
 SLICE = 1 << 20
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32  # A-Z to a-z
@@ -191,7 +194,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for items in passes(benchmark):
         def search(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             passages = Passages(items)
-            for batch in batches:
+            for batch in (part for rows in batches for part in portions(rows, PORTION)):
                 hits = [(row, *leak) for row, found in passages.search(batch["text"])
                         for leak in found]
                 columns = [pa.array(c, pa.int64()) for c in zip(*hits)] or \
@@ -215,7 +218,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     for items in passes(benchmark):
         def keep(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
             passages = Passages(items)
-            for batch in batches:
+            for batch in (part for rows in batches for part in portions(rows, PORTION)):
                 clean = np.ones(len(batch), dtype=bool)
                 clean[[row for row, _ in passages.search(batch["text"])]] = False
                 yield batch.filter(pa.array(clean))

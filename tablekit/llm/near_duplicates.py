@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablekit.llm.components import connected_components
 from tablekit.llm.hashing import shingle_sets
 from tablekit.llm.scratch import stored
+from tablekit.llm.texts import portions
 from tablekit.tables import load
 
 # Counters of the sketch that estimates in how many documents a shingle occurs.
@@ -22,6 +23,8 @@ SLOTS = 1 << 20
 COSTLY, MOST_SHARED = 8, 4
 # Each set is summed up in so many 64-bit words of parity bits.
 MARKS = 8
+# Bytes of text whose shingles are in memory at once.
+PORTION = 1 << 22
 
 
 def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
@@ -31,7 +34,7 @@ def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int32)
-        for batch in batches:
+        for batch in (part for rows in batches for part in portions(rows, PORTION)):
             own = [x >> np.uint64(44) for x in shingle_sets(batch["text"], width)]
             if own:
                 total += np.bincount(np.concatenate(own).astype(np.int64), minlength=SLOTS).astype(np.int32)
@@ -86,7 +89,7 @@ def prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
     ids = docs.schema["doc_id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for rows in batches for part in portions(rows, PORTION)):
             sizes, digests, marks, parity, shared, tokens = [], [], [], [], [], []
             for own in shingle_sets(batch["text"], width):
                 n = len(own)

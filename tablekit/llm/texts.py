@@ -14,15 +14,16 @@ import pyarrow.compute as pc
 SEAM = re.compile(r"(?<=\S) (?=\S)")
 
 
-def portions(column: pa.Array, size: int) -> Iterator[pa.Array]:
-    """The texts or binary values of a column in turn, some at a time: about ``size`` bytes,
-    or one longer value."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+def portions(rows: pa.Array | pa.RecordBatch, size: int) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Texts or binary values, or rows with a column ``text``, in turn: about ``size`` bytes
+    at a time, or one longer value."""
+    column = rows["text"] if isinstance(rows, pa.RecordBatch) else rows
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(column):
         done = ends[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(ends, done + size, "right")))
-        yield column.slice(first, last - first)
+        yield rows.slice(first, last - first)
         first = last
 
 
