@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.llm.texts import portions
@@ -24,7 +24,7 @@ PASS_BYTES = 8_000_000
 PIECE = 4000
 # Bytes of documents searched at once.
 PORTION = 1 << 22
-SLICE = 1 << 20
+SLICE = 1 << 18
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32  # A-Z to a-z
 FOLD[9:14] = 32
@@ -213,17 +213,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.min("start").alias("start"), F.max("stop").alias("stop"), F.max("edits").alias("edits"))
 
 
+def holds_no_passage(text: Column, items: list[tuple[int, str]]) -> Column:
+    """Whether a text holds no passage of the benchmark texts ``items``; NULL holds none."""
+    @F.arrow_udf("boolean")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        passages = Passages(items)
+        for batch in batches:
+            out, first = np.ones(len(batch), dtype=bool), 0
+            for part in portions(batch, PORTION):
+                out[[first + row for row, _ in passages.search(part)]] = False
+                first += len(part)
+            yield pa.array(out)
+
+    return clean(text)
+
+
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, with all their columns, that hold no benchmark passage."""
     for items in passes(benchmark):
-        def keep(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
-            passages = Passages(items)
-            for batch in (part for rows in batches for part in portions(rows, PORTION)):
-                clean = np.ones(len(batch), dtype=bool)
-                clean[[row for row, _ in passages.search(batch["text"])]] = False
-                yield batch.filter(pa.array(clean))
-
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = docs.where(holds_no_passage(F.col("text"), items))
     return docs
 
 

@@ -12,6 +12,8 @@ BASE = 0x9E3779B97F4A7C15
 BYTES = np.random.default_rng(20240501).integers(1, 2 ** 63, 256, dtype=np.uint64)
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32  # A-Z to a-z
+# Powers are remembered up to this number.
+KEPT = 1 << 21
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -53,7 +55,8 @@ class Ranges:
 
     def __init__(self, data: np.ndarray):
         size = 1 << max(16, int(len(data) + 1).bit_length())
-        up, self.down = powers(size)
+        # A worker doesn't keep the powers that only a very long text needs.
+        up, self.down = (powers if size <= KEPT else powers.__wrapped__)(size)
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(BYTES[data] * up[:len(data)], out=self.sums[1:])
 
@@ -70,8 +73,8 @@ def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """
     data, ends = text_bytes(column)
     out, first = [], 0
-    while first < len(ends) - 1:  # a few megabytes at a time
-        last = max(first + 1, int(np.searchsorted(ends, ends[first] + (1 << 21), "right")) - 1)
+    while first < len(ends) - 1:  # half a megabyte at a time, or one longer text
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] + (1 << 19), "right")) - 1)
         part, edges = FOLD[data[ends[first]:ends[last]]], ends[first:last + 1] - ends[first]
         gap = np.ones(len(part) + 2, dtype=bool)
         gap[1:-1] = SPACE[part]

@@ -134,13 +134,13 @@ def rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     table[taken] = True
     packed = np.packbits(table)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed).astype(bool)
-        for batch in batches:
-            yield batch.select(["doc_id", "text"]).filter(pa.array(wanted[batch["slot"].to_numpy()]))
+    @F.arrow_udf("boolean")
+    def wanted(slots: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = np.unpackbits(packed).astype(bool)
+        for batch in slots:
+            yield pa.array(known[batch.to_numpy(zero_copy_only=False)])
 
-    own = docs.select("doc_id", "text")
-    return own.withColumn("slot", slot("doc_id")).mapInArrow(keep, own.schema)
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").where(wanted(slot("doc_id")))
 
 
 def alike_by_parity(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
