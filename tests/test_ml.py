@@ -110,6 +110,20 @@ def test_kmeans_rows_sit_at_nearest_centre(spark, sf001):
     assert len(centres_df) == 10 and all(len(r.centre) == 64 for r in centres_df)
 
 
+def test_kmeans_goes_on_until_its_centres_settle(spark):
+    line = spark.range(0, 20_000, 1, 2).select(
+        "id", F.array(F.col("id").cast("double")).alias("place"))
+    model = ml.fit_kmeans(ml.array_features(line, "place"), 20)
+    assert model.summary.numIter > 200
+    centres = sorted(float(c[0]) for c in model.clusterCenters())
+    # Each centre is the mean of the numbers that are nearer to it than to any other.
+    edges = [-1.0, *[(a + b) / 2 for a, b in zip(centres, centres[1:])], 20_000.0]
+    numbers = np.arange(20_000)
+    for centre, low, high in zip(centres, edges, edges[1:]):
+        own = numbers[(numbers > low) & (numbers < high)]
+        assert abs(own.mean() - centre) <= 0.5
+
+
 def _silhouette(points, clusters):
     points = np.asarray(points, dtype=float)
     clusters = np.asarray(clusters)
