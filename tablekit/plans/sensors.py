@@ -25,6 +25,9 @@ from tablekit.tables import load
 SENSOR_TOPIC = "sensor-readings"
 TEXT_TOPIC = "text-lines"
 SENSOR_PAYLOAD = "sensor_id string, event_time string, temperature double"
+# Bytes of record values to each partition of a windowed stream. A text line stands in
+# several windows with each of its words, so a task makes of this some 100 times as much.
+WINDOW_INPUT_BYTES = 4 << 20
 READING_COLUMNS = ("partition", "offset", "ts", "sensor_id", "event_time", "temperature")
 
 
@@ -147,13 +150,32 @@ def state_partitions(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def window_partitions(records: DataFrame) -> int:
+    """Partitions of a windowed stream over ``records``: at least one per core, and more as
+    the records grow, so that the windows of one task stay about the same size."""
+    size = records.agg(F.sum(F.octet_length("value"))).first()[0] or 0
+    return max(state_partitions(records.sparkSession), -(-size // WINDOW_INPUT_BYTES))
+
+
 def run_stream(spark: SparkSession, folder: str, build, mode: str, keys=(), name: str = "stream",
-               large_state: bool = False) -> DataFrame:
-    """Final table of ``build`` over the stored records read as a stream."""
-    result = build(_records_stream(spark, folder))
+               large_state: bool = False, partitions: int | None = None) -> DataFrame:
+    """Final table of ``build`` over the stored records read as a stream. With
+    ``partitions``, the records are dealt out to that many tasks first, and the state has
+    as many partitions (default: one per core)."""
+    records = _records_stream(spark, folder)
+    result = build(records.repartition(partitions) if partitions else records)
     return run_to_table(result, scratch_path(spark, f"{name}-out"),
                         scratch_path(spark, f"{name}-checkpoint"), mode, keys,
-                        state_partitions=state_partitions(spark), large_state=large_state)
+                        state_partitions=partitions or state_partitions(spark),
+                        large_state=large_state)
+
+
+def run_windows(spark: SparkSession, folder: str, build, mode: str, keys=(),
+                name: str = "windows") -> DataFrame:
+    """:func:`run_stream` for event-time windows, which outgrow the records they come from:
+    tasks of bounded size, and state on the executors' disks."""
+    return run_stream(spark, folder, build, mode, keys, name, large_state=True,
+                      partitions=window_partitions(load(spark, folder, "broker_records")))
 
 
 def run_decode_sensor_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,20 +188,20 @@ def run_hot_readings_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sensor_tumbling_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream(spark, folder, sensor_tumbling_stats, "update",
+    return run_windows(spark, folder, sensor_tumbling_stats, "update",
                 ["window_start", "window_end", "sensor_id"], "tumbling")
 
 
 def run_sensor_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream(spark, folder, sensor_sliding_stats, "complete", name="sliding")
+    return run_windows(spark, folder, sensor_sliding_stats, "complete", name="sliding")
 
 
 def run_sensor_sliding_count_mean_10m(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream(spark, folder, sensor_sliding_count_mean_10m, "complete", name="sliding10")
+    return run_windows(spark, folder, sensor_sliding_count_mean_10m, "complete", name="sliding10")
 
 
 def run_sensor_sliding_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream(spark, folder, sensor_sliding_by_value, "update",
+    return run_windows(spark, folder, sensor_sliding_by_value, "update",
                 ["window_start", "window_end", "temperature"], "byvalue")
 
 
@@ -188,7 +210,7 @@ def run_sensor_running_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_windowed_word_count(spark: SparkSession, folder: str) -> DataFrame:
-    return run_stream(spark, folder, windowed_word_count, "update",
+    return run_windows(spark, folder, windowed_word_count, "update",
                 ["window_start", "window_end", "word"], "wordwin")
 
 

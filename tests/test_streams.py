@@ -55,6 +55,26 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
 
 
+def test_window_tasks_grow_in_number_with_the_records(spark, tmp_path, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    lines = spark.range(600).select(
+        F.lit(SN.TEXT_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.timestamp_seconds(F.col("id") * 7).cast("timestamp_ntz").alias("ts"),
+        F.lit(None).cast("binary").alias("key"),
+        F.concat(F.lit("word  number "), F.col("id") % 50).cast("binary").alias("value"))
+    lines.write.parquet(f"{tmp_path}/broker_records.parquet")
+    records = load(spark, str(tmp_path), "broker_records")
+    size = records.agg(F.sum(F.octet_length("value"))).first()[0]
+    monkeypatch.setattr(SN, "WINDOW_INPUT_BYTES", -(-size // tasks))
+    checkpoints = []
+    monkeypatch.setattr(SN, "scratch_path", lambda _, purpose: checkpoints.append(
+        f"{tmp_path}/{purpose}") or checkpoints[-1])
+    got = SN.run_windowed_word_count(spark, str(tmp_path))
+    assert normalise(got.collect()) == normalise(SN.windowed_word_count(records).collect())
+    state = next(c for c in checkpoints if c.endswith("checkpoint")) + "/state/0"
+    assert len([p for p in os.listdir(state) if p.isdigit()]) == tasks
+
+
 def test_running_word_count_law(spark, sf001):
     got = SN.run_running_word_count(spark, sf001).agg(F.sum("count")).first()[0]
     text = SN.text_lines(load(spark, sf001, "broker_records"))
