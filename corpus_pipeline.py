@@ -13,9 +13,21 @@ from tablekit.llm import decontaminate, mixing, near_duplicates, shards, toxicit
 from tablekit.llm.scratch import stored
 from tablekit.tables import load
 
+# Text that goes to a Python worker at once. Spark's own limits allow tens of megabytes, which
+# each task of an executor holds several times: as rows, as Arrow buffers and in Python.
+BATCH = "2m"
+
+
+def send_small_batches(spark: SparkSession) -> None:
+    """From here on the session sends Python at most about ``BATCH`` of rows at a time.
+
+    Stages are lazy, so the setting stays for whoever writes their result."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the lexicon, learned from the labelled ones, doesn't call toxic."""
+    send_small_batches(spark)
     labels = load(spark, folder, "labels", "doc_id", "toxic").where(~toxicity.is_held_out())
     lexicon = toxicity.learn_lexicon(docs, labels)
     return docs.where(toxicity.toxicity(F.col("text"), lexicon) < toxicity.THRESHOLD)
@@ -24,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, by five-word
     shingles and a similarity of 0.8; documents without words or id stay."""
+    send_small_batches(spark)
     groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
     later = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
@@ -31,6 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
+    send_small_batches(spark)
     return decontaminate.without_leaks(docs, load(spark, folder, "benchmark"))
 
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 CHANCE = random.Random(8)
@@ -47,3 +49,24 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
             assert kept == expected
         assert docs.columns == columns + ["shard"] * (name == "shards")
     assert {r["shard"] for r in docs.select("shard").distinct().collect()} == set(range(8))
+
+
+def test_text_stages_send_python_small_batches(spark, tmp_path):
+    folder = str(tmp_path)
+    spark.createDataFrame([(0, "none of these words")], "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+    docs = spark.range(0, 100, 1, 1).selectExpr(
+        "id AS doc_id", "repeat(concat('word', id, ' '), 15000) AS text", "'en' AS lang", "'a' AS source",
+        "0L AS n_chars", "'x' AS component_id")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        spark.conf.unset(limit)
+        stage(spark, docs.where("doc_id < 0"), folder)
+        largest = max(r["size"] for r in docs.mapInArrow(sizes, "size bigint").collect())
+        assert largest < 3_000_000, name
