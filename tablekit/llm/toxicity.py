@@ -77,6 +77,9 @@ def entry_shares(text: str, entries: tuple[str, ...]) -> dict[int, float]:
 
 def entry_counts(texts: DataFrame) -> DataFrame:
     """Toxic and clean documents that hold each word beginning; partial sums per batch."""
+    # A batch may have no text of one kind, and empty lists don't tell their type.
+    kinds = pa.schema({"term": pa.string(), "toxic": pa.int64(), "clean": pa.int64()})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_label = {0: Counter(), 1: Counter()}
@@ -87,10 +90,10 @@ def entry_counts(texts: DataFrame) -> DataFrame:
             terms = list(toxic)  # an entry never seen in a toxic text is of no use
             yield pa.RecordBatch.from_pydict({
                 "term": terms, "toxic": [toxic[t] for t in terms],
-                "clean": [clean[t] for t in terms]})
+                "clean": [clean[t] for t in terms]}, kinds)
             terms = [t for t in clean if t not in toxic]
             yield pa.RecordBatch.from_pydict({
-                "term": terms, "toxic": [0] * len(terms), "clean": [clean[t] for t in terms]})
+                "term": terms, "toxic": [0] * len(terms), "clean": [clean[t] for t in terms]}, kinds)
 
     counts = texts.mapInArrow(count, "term string, toxic bigint, clean bigint")
     return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))

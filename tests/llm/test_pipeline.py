@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow as pa
 
 import corpus_pipeline
+from tablekit.llm import toxicity
 
 CHANCE = random.Random(8)
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, component_id string"
@@ -70,3 +71,16 @@ def test_text_stages_send_python_small_batches(spark, tmp_path):
         stage(spark, docs.where("doc_id < 0"), folder)
         largest = max(r["size"] for r in docs.mapInArrow(sizes, "size bigint").collect())
         assert largest < 3_000_000, name
+
+
+def test_word_beginnings_are_counted_where_a_batch_has_one_kind_of_text(spark):
+    # One task gets a batch of clean texts after a batch with both kinds.
+    limit = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    texts = spark.range(0, 40, 1, 1).selectExpr("'plain' AS text", "int(id = 3) AS toxic")
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "10")
+    try:
+        counts = {r["term"]: (r["toxic"], r["clean"]) for r in toxicity.entry_counts(texts).collect()}
+    finally:
+        spark.conf.set(limit, before)
+    assert counts == {"pla": (1, 39), "plai": (1, 39), "plain": (1, 39)}
