@@ -124,6 +124,21 @@ def test_kmeans_goes_on_until_its_centres_settle(spark):
         assert abs(own.mean() - centre) <= 0.5
 
 
+@pytest.mark.parametrize("odd", [math.nan, math.inf, -math.inf])
+def test_kmeans_centres_ignore_vectors_that_are_not_finite(spark, tmp_path, odd):
+    rows = [(i, [10.0 * (i % 20), 1.0]) for i in range(200)] + [(200, [odd, 1.0]), (201, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumn("label", F.lit(0))
+    table.write.parquet(str(tmp_path / "embeddings.parquet"))
+    centres = [r.centre for r in EM.run_kmeans_cluster_centres(spark, str(tmp_path)).collect()]
+    places = np.array([v[0] for _, v in rows[:200]])
+    nearest = np.abs(places[:, None] - np.array([c[0] for c in centres])).argmin(axis=1)
+    assert len(centres) == 10
+    for i, (x, y) in enumerate(centres):
+        assert x == pytest.approx(places[nearest == i].mean()) and y == pytest.approx(1.0)
+    assigned = {r.vec_id: r.cluster for r in EM.run_embedding_kmeans(spark, str(tmp_path)).collect()}
+    assert sorted(assigned) == list(range(201)) and set(assigned.values()) <= set(range(10))
+
+
 def _silhouette(points, clusters):
     points = np.asarray(points, dtype=float)
     clusters = np.asarray(clusters)
