word_document_counts: deal out texts by document before counting

Symptom: Counting words by document spilled to disk, because a task held every (word, document) pair of a large file split, and then shuffled all pairs.
Evidence: On 0.51 GB the pairs were 1,339 MB of shuffle and up to 369 MB in a task. With 1.3 GB of heap for 4 tasks, 0.10 GB spilled 402 MB.
Fix: Texts are dealt out by document id, 8 MB to a task, and each task counts its documents to the end. A first pass over the text column finds the number of tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 584 s, shuffle 2.20 -> 1.07 GB, spill 1.54 -> 0.00 GB, read 0.97 -> 1.93 GB, longest task 101 -> 8 s, peak JVM execution memory of a task 839 -> 201 MB; at 6 GB of input CPU 5970 -> 2906 s, shuffle 12.54 -> 6.54 GB, spill 9.21 -> 0.00 GB, read 5.89 -> 11.76 GB, longest task 128 -> 7 s, peak JVM execution memory of a task 839 -> 237 MB; with hot keys, at 1 GB of input CPU 208 -> 206 s, shuffle 0.63 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.35 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -13,6 +13,10 @@ from tablekit.functions.text import NON_WHITESPACE, tokenize, whitespace_pieces
 from tablekit.operators.aggregate import top_k
 from tablekit.tables import load
 
+# Bytes of text to each task that counts words by document. The task holds all its (word,
+# document) pairs at once, which take some 25 times as much memory.
+COUNTED_TEXT_BYTES = 8 << 20
+
 
 def words(docs: DataFrame, text: str = "text", mode: str = "whitespace",
           *keep: str) -> DataFrame:
@@ -46,10 +50,25 @@ def average_word_length(docs: DataFrame, text: str = "text") -> DataFrame:
         F.coalesce(F.avg(F.length("word")), F.lit(0.0)).alias("avg_length"))
 
 
-def word_document_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def document_partitions(docs: DataFrame, text: str = "text") -> int:
+    """Partitions for :func:`word_document_counts` over ``docs``: at least one per core, and
+    more as the texts grow, so that the pairs of one task stay about the same size."""
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(docs.sparkSession.sparkContext.defaultParallelism, -(-size // COUNTED_TEXT_BYTES))
+
+
+def word_document_counts(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
+                         partitions: int | None = None) -> DataFrame:
     """One row per (word, document) with the word's occurrences in that document:
-    the flat, scalable form of the inverted index."""
-    return (words(docs.withColumnRenamed(id_col, "doc_id"), text, "whitespace", "doc_id")
+    the flat, scalable form of the inverted index.
+
+    With ``partitions``, the documents are dealt out by id to that many tasks, and each
+    task counts its own to the end: the texts are shuffled instead of their pairs, which
+    are larger."""
+    docs = docs.withColumnRenamed(id_col, "doc_id")
+    if partitions:
+        docs = docs.repartition(partitions, "doc_id")
+    return (words(docs, text, "whitespace", "doc_id")
             .groupBy("word", "doc_id").agg(F.count(F.lit(1)).alias("occurrences")))
 
 
@@ -86,7 +105,8 @@ def run_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_word_document_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return word_document_counts(load(spark, folder, "documents", "doc_id", "text"))
+    docs = load(spark, folder, "documents", "doc_id", "text")
+    return word_document_counts(docs, partitions=document_partitions(docs))
 
 
 _TOKENS = f"regexp_extract_all(text, '{NON_WHITESPACE}+')"

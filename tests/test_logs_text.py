@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 
 from tablekit.plans import logs as LG
@@ -47,3 +50,21 @@ def test_tokens_split_on_unicode_space(spark):
     idx = {r[0]: list(r[1]) for r in TX.inverted_index(docs).collect()}
     assert idx["a"] == [1, 1]
     assert TX.average_word_length(docs.where("doc_id = 2")).first()[0] == 0.0
+
+
+def test_documents_are_counted_where_their_texts_are(spark, tmp_path, monkeypatch):
+    rows = [(i, f"a b{i % 7}  a\tc") for i in range(200)]
+    # ids that repeat or are missing, and texts without words
+    rows += [(3, "a a"), (3, None), (None, "a"), (None, "a d"), (500, ""), (501, " \n ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    size = sum(len(text or "") for _, text in rows)
+    each = size // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(TX, "COUNTED_TEXT_BYTES", each)
+    got = TX.run_word_document_counts(spark, str(tmp_path))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert re.search(rf"hashpartitioning\(doc_id#\d+L, {-(-size // each)}\)", plan)
+    want = Counter((word, doc) for doc, text in rows for word in (text or "").split())
+    assert {(r.word, r.doc_id): r.occurrences for r in got.collect()} == want
+    assert got.count() == len(want)
