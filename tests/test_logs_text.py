@@ -68,3 +68,16 @@ def test_documents_are_counted_where_their_texts_are(spark, tmp_path, monkeypatc
     want = Counter((word, doc) for doc, text in rows for word in (text or "").split())
     assert {(r.word, r.doc_id): r.occurrences for r in got.collect()} == want
     assert got.count() == len(want)
+
+
+def test_index_shuffles_no_pairs_of_word_and_document(spark, tmp_path):
+    # ids that repeat or are missing, and texts without words
+    rows = [(2, "b a  a"), (1, "a"), (2, "a"), (None, "a b"), (None, "a"), (3, None), (4, " ")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    got = TX.run_inverted_index(spark, str(tmp_path))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+L?, \d+\)", plan) == ["word", "doc_id"]
+    assert plan.count("Exchange") == 2
+    assert {r.word: r.doc_ids for r in got.collect()} == {
+        "a": [None, None, 1, 2, 2, 2], "b": [None, 2]}
