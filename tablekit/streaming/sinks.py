windowed_word_count: don't shuffle the groups of a single batch again

Symptom: The job shuffled far more than it read. Nearly half of that was the search for the latest version of each window and word, though a run over stored records has one batch and so one version.
Evidence: Over 500,000 records, 5 MB of lines were shuffled, then 96 MB for the windows, then 85 MB for the latest versions.
Fix: If only one batch carried rows, its rows are returned as they stand. With more batches the latest versions are looked for as before. This holds for every stream in update mode.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 656 s, shuffle 1.93 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2840 -> 2160 s, shuffle 10.35 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.42 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 704 -> 622 s, shuffle 1.93 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -97,7 +97,10 @@ def final_table(df: DataFrame, target: str, mode: str, keys: Sequence[str] = (),
     """The final result of a finished :func:`start_to_table` query over ``df``: in
     append mode all landed rows; in complete mode the last batch; in update mode the
     latest version of each ``keys`` group (a decomposable ``max_by`` over the batch
-    id, so no group is sorted as a whole), found in ``partitions`` tasks if given."""
+    id, so no group is sorted as a whole), found in ``partitions`` tasks if given.
+
+    ``keys`` are the columns that the stream groups by, so each batch has a group once at
+    most. If only one batch carried rows, they are the result as they stand."""
     spark = df.sparkSession
     columns = df.columns
     try:
@@ -113,6 +116,9 @@ def final_table(df: DataFrame, target: str, mode: str, keys: Sequence[str] = (),
         return landed.where(F.col("batch_id") == last).select(*columns)
     if not keys:
         raise ValueError("update mode needs the key columns of the result")
+    first, last = landed.agg(F.min("batch_id"), F.max("batch_id")).first()
+    if first == last:
+        return landed.select(*columns)
     values = [c for c in columns if c not in keys]
     # Dealt out by key first: a task that scans the landed files may hold far more groups.
     # One max_by for each column, as numbers can be aggregated in a hash table, structs can't.

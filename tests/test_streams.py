@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekit.plans import sensors as SN
 from tablekit.streaming import windows as W
-from tablekit.streaming.sinks import archive_stream, await_stream, run_to_table
+from tablekit.streaming.sinks import archive_stream, await_stream, final_table, run_to_table
 from tablekit.streaming.sources import file_stream
 from tablekit.tables import load
 
@@ -75,6 +75,26 @@ def test_window_tasks_grow_in_number_with_the_records(spark, tmp_path, monkeypat
     assert len([p for p in os.listdir(state) if p.isdigit()]) == tasks
 
 
+def test_groups_of_a_single_batch_are_not_shuffled_again(spark, tmp_path):
+    schema = "k string, n long"
+    counts = spark.createDataFrame([("a", 1), (None, 2), ("b", None)], schema)
+    later = spark.createDataFrame([("a", 5), ("b", None), ("c", 7)], schema)
+
+    def final():
+        return final_table(counts, str(tmp_path), "update", ["k"])
+
+    def plan():
+        return final()._jdf.queryExecution().executedPlan().toString()
+
+    counts.write.parquet(f"{tmp_path}/batch_id=0")
+    counts.limit(0).write.parquet(f"{tmp_path}/batch_id=1")
+    assert "Exchange" not in plan()
+    assert normalise(final().collect()) == normalise(counts.collect())
+    later.write.parquet(f"{tmp_path}/batch_id=2")
+    assert "Exchange" in plan()
+    assert {r.k: r.n for r in final().collect()} == {"a": 5, None: 2, "b": None, "c": 7}
+
+
 def test_running_word_count_law(spark, sf001):
     got = SN.run_running_word_count(spark, sf001).agg(F.sum("count")).first()[0]
     text = SN.text_lines(load(spark, sf001, "broker_records"))
