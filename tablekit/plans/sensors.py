windowed_word_count: let records of one time meet before the shuffle

Symptom: The shuffle of windows carried the same window and word from many tasks, as records were dealt out at random.
Evidence: Over 500,000 records, 75,000 lines became 4.79 million rows in that shuffle, for 4.14 million results.
Fix: Windowed streams deal out records by ranges of broker time and offset, with about as many records in each. A task sums up most rows of a window itself, and several tasks share a busy moment.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 784 -> 656 s, shuffle 1.93 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2840 -> 2160 s, shuffle 10.35 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 2.42 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 704 -> 622 s, shuffle 1.93 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -157,13 +157,21 @@ def window_partitions(records: DataFrame) -> int:
     return max(state_partitions(records.sparkSession), -(-size // WINDOW_INPUT_BYTES))
 
 
+def by_time(records: DataFrame, partitions: int) -> DataFrame:
+    """``records`` dealt out to ``partitions`` tasks by stretches of broker time with about
+    as many records each. A task then sums up most rows of a window before they are
+    shuffled. Records of a busy instant are told apart by offset, so several tasks share
+    them."""
+    return records.repartitionByRange(partitions, "ts", "offset")
+
+
 def run_stream(spark: SparkSession, folder: str, build, mode: str, keys=(), name: str = "stream",
                large_state: bool = False, partitions: int | None = None) -> DataFrame:
     """Final table of ``build`` over the stored records read as a stream. With
-    ``partitions``, the records are dealt out to that many tasks first, and the state has
-    as many partitions (default: one per core)."""
+    ``partitions``, the records are dealt out by time to that many tasks first, and the state
+    has as many partitions (default: one per core)."""
     records = _records_stream(spark, folder)
-    result = build(records.repartition(partitions) if partitions else records)
+    result = build(by_time(records, partitions) if partitions else records)
     return run_to_table(result, scratch_path(spark, f"{name}-out"),
                         scratch_path(spark, f"{name}-checkpoint"), mode, keys,
                         state_partitions=partitions or state_partitions(spark),

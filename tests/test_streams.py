@@ -75,6 +75,18 @@ def test_window_tasks_grow_in_number_with_the_records(spark, tmp_path, monkeypat
     assert len([p for p in os.listdir(state) if p.isdigit()]) == tasks
 
 
+def test_records_of_one_time_meet_in_one_task_unless_they_are_many(spark):
+    # a thousand seconds with one record each, and one second with as many as all others
+    seconds = F.when(F.col("id") < 1000, F.col("id")).otherwise(2000)
+    records = spark.range(2000).select(F.timestamp_seconds(seconds).alias("ts"),
+                                       F.col("id").alias("offset")).repartition(8)
+    tasks = (SN.by_time(records, 10).groupBy(F.spark_partition_id().alias("task"))
+             .agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
+                  F.count(F.lit(1)).alias("n")).orderBy("task").collect())
+    assert len(tasks) == 10 and max(t.n for t in tasks) < 500
+    assert all(a.last <= b.first for a, b in zip(tasks, tasks[1:]))
+
+
 def test_groups_of_a_single_batch_are_not_shuffled_again(spark, tmp_path):
     schema = "k string, n long"
     counts = spark.createDataFrame([("a", 1), (None, 2), ("b", None)], schema)
